@@ -39,13 +39,19 @@ def clean_line(line: Column) -> Column:
     return F.trim(no_cr)
 
 
+def field_count(line: Column) -> Column:
+    """How many comma-separated fields a line holds; commas inside quotes do not count."""
+    unquoted = F.regexp_replace(line, '"[^"]*"', "")
+    return F.size(F.split(unquoted, ",", -1))
+
+
 def split_fields(line: Column, max_fields: int) -> Column:
-    """Split a cleaned line into a struct ``f1 .. f{max_fields+1}`` of strings.
+    """Split a cleaned line into a struct ``f1 .. f{max_fields}`` of strings.
 
-    One field beyond ``max_fields`` is parsed so that longer lines can be
-    refused.  Empty fields are ``""``; omitted fields are null.
+    The CSV parser reads an empty field and an omitted one alike, so callers
+    tell them apart with :func:`field_count`.
     """
-    schema = ", ".join(f"f{i} string" for i in range(1, max_fields + 2))
+    schema = ", ".join(f"f{i} string" for i in range(1, max_fields + 1))
     return F.from_csv(
         line,
         schema,
@@ -73,13 +79,15 @@ def load_key_name_amount(
         lines.withColumn("_clean", clean_line(F.col("line")))
         .where(F.col("_clean") != "")
         .withColumn("_f", split_fields(F.col("_clean"), 3))
+        .withColumn("_n", field_count(F.col("_clean")))
     )
-    f1, f2, f3, f4 = (F.col(f"_f.f{i}") for i in range(1, 5))
+    f1, f2, f3 = (F.col(f"_f.f{i}") for i in range(1, 4))
+    n = F.col("_n")
     key_val = F.when(f1.rlike(_INTEGER), F.expr("try_cast(_f.f1 AS bigint)"))
     amount_txt = F.when(f3 != "", f3)
     amount_val = F.expr(f"try_cast(_f.f3 AS {amount_type.simpleString()})")
     reason = (
-        F.when(f4.isNotNull(), F.lit("too_many_fields"))
+        F.when(n > 3, F.lit("too_many_fields"))
         .when(key_val.isNull(), F.lit("bad_key"))
         .when(
             amount_txt.isNotNull() & (~amount_txt.rlike(_DECIMAL) | amount_val.isNull()),
@@ -95,8 +103,8 @@ def load_key_name_amount(
     loaded = ok.select(
         "line_id",
         F.col(key),
-        F.when(f2.isNull(), defaults[name_col])
-        .when(f2 == "", F.lit(None).cast(name_type))
+        F.when(n < 2, defaults[name_col])
+        .when(f2.isNull() | (f2 == ""), F.lit(None).cast(name_type))
         .otherwise(f2)
         .alias(name_col),
         F.when(amount_txt.isNull(), F.lit(None).cast(amount_type))
