@@ -7,12 +7,12 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import SparkSession
 
+# Collected timestamps convert through the process time zone; keep it UTC like the session.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
