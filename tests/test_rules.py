@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from conftest import odd_dir
-from tablesync.plans import compare, conform, edits, monitor
+from tablesync.plans import compare, conform, edits, monitor, replication
 
 FOLDERS = ["tiny"] + (["odd"] if odd_dir() else [])
 
@@ -173,3 +173,15 @@ def test_schema_check_reports_narrowing(spark, tiny):
     assert rows["f_amount"]["narrowing"] and rows["de_amount"]["narrowing"]
     assert not rows["d_amount"]["narrowing"] and not rows["big_ref"]["narrowing"]
     assert all(r["supported"] for r in rows.values())
+
+
+@pytest.mark.parametrize("where", FOLDERS)
+def test_replication_metrics_account_for_every_row(spark, tiny, where):
+    folder = _folder(tiny, where)
+    log = spark.read.parquet(f"{folder}/change_log.parquet")
+    valid = log.where("order_id IS NOT NULL AND _op IN ('r', 'c', 'u', 'd')").count()
+    rows = replication.replication_metrics(spark, folder).collect()
+    assert sorted(r["epoch"] for r in rows) == list(range(len(rows)))
+    assert sum(r["rows"] for r in rows) == log.count()
+    assert sum(r["valid_rows"] for r in rows) == valid
+    assert sum(r["batches"] for r in rows) == log.select("batch_id").distinct().count()
