@@ -17,7 +17,7 @@ Narrowing follows one of three policies:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,7 @@ class ColumnSpec:
     nullable: bool = True
     is_key: bool = False
     default_expr: str | None = None
+    storage: T.DataType | None = None
 
     @property
     def root(self) -> str:
@@ -67,8 +68,12 @@ class ColumnSpec:
     def supported(self) -> bool:
         return self.root in SUPPORTED_ROOTS
 
+    def stored_type(self) -> T.DataType:
+        """The type the target actually stores; the declared type unless told otherwise."""
+        return self.storage if self.storage is not None else self.spark_type()
+
     def spark_type(self) -> T.DataType:
-        """The Spark type that holds this column."""
+        """The Spark type of the declared type."""
         root = self.root
         if root in ("CHAR", "VARCHAR"):
             return T.StringType()
@@ -127,7 +132,19 @@ class Contract:
 
     def schema(self) -> T.StructType:
         return T.StructType(
-            [T.StructField(c.name, c.spark_type(), c.nullable) for c in self.columns]
+            [T.StructField(c.name, c.stored_type(), c.nullable) for c in self.columns]
+        )
+
+    def with_storage(self, stored: T.StructType) -> Contract:
+        """The same contract, with column types taken from the target as it is stored.
+
+        A target may declare a narrower type than it stores (an INTEGER key
+        kept in a 64-bit column): the declared type still sets the limits that
+        rows are checked against, while converted rows take the stored type.
+        """
+        by_name = {f.name: f.dataType for f in stored.fields}
+        return Contract(
+            tuple(replace(c, storage=by_name.get(c.name, c.storage)) for c in self.columns)
         )
 
     @classmethod
@@ -319,7 +336,7 @@ def project_to_contract(df: DataFrame, contract: Contract, policy: str = "error"
     present = set(df.columns)
     cols = []
     for spec in contract.columns:
-        target = spec.spark_type()
+        target = spec.stored_type()
         if spec.name in present:
             cols.append(narrow(F.col(spec.name), target, policy).alias(spec.name))
         else:
@@ -356,7 +373,7 @@ def default_columns(contract: Contract, names: Sequence[str]) -> dict[str, Colum
     for name in names:
         spec = contract.spec(name)
         expr = F.expr(spec.default_expr) if spec.default_expr else F.lit(None)
-        out[name] = expr.cast(spec.spark_type())
+        out[name] = expr.cast(spec.stored_type())
     return out
 
 
@@ -369,5 +386,5 @@ def fill_defaults(df: DataFrame, contract: Contract) -> DataFrame:
     missing = [c for c in contract.names if c not in df.columns]
     filled = df.withColumns(default_columns(contract, missing)) if missing else df
     return filled.select(
-        *[F.col(c.name).cast(c.spark_type()).alias(c.name) for c in contract.columns]
+        *[F.col(c.name).cast(c.stored_type()).alias(c.name) for c in contract.columns]
     )

@@ -159,8 +159,9 @@ SELECT vec_id, embedding, label FROM embeddings
 
 
 def order_contract(spark: SparkSession, folder: str) -> Contract:
-    """The target's declared contract, read from ``column_specs``."""
-    return Contract.from_table(read_table(spark, folder, "column_specs"))
+    """The target's declared contract from ``column_specs``, with the types the target stores."""
+    declared = Contract.from_table(read_table(spark, folder, "column_specs"))
+    return declared.with_storage(read_table(spark, folder, "tgt_orders").schema)
 
 
 def source_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +263,7 @@ def reset_and_load_target(spark: SparkSession, folder: str) -> DataFrame:
 def _target_rows(spark: SparkSession, folder: str, contract: Contract) -> DataFrame:
     """The target as last synced, without its sync time, in declared types."""
     tgt = read_table(spark, folder, "tgt_orders")
-    return tgt.select(*[F.col(c.name).cast(c.spark_type()) for c in contract.columns])
+    return tgt.select(*[F.col(c.name).cast(c.stored_type()) for c in contract.columns])
 
 
 def append_orders_keyless(spark: SparkSession, folder: str) -> DataFrame:

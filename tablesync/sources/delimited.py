@@ -73,8 +73,8 @@ def load_key_name_amount(
     number that fits the declared amount type.  ``columns`` are further target
     columns filled from their defaults.
     """
-    amount_type = contract.spec(amount_col).spark_type()
-    name_type = contract.spec(name_col).spark_type()
+    amount_type = contract.spec(amount_col).stored_type()
+    name_type = contract.spec(name_col).stored_type()
     parsed = (
         lines.withColumn("_clean", clean_line(F.col("line")))
         .where(F.col("_clean") != "")
