@@ -22,7 +22,7 @@ from tablesync.operators.conform import (
     narrow,
     split_by_contract,
 )
-from tablesync.plans.tables import ORDER_KEY, read_table
+from tablesync.plans.tables import ORDER_KEY, SOURCE_ORDERS_SCHEMA, read_table
 from tablesync.session import materialize, new_table_path
 from tablesync.sinks import tables as sinks
 from tablesync.sources.delimited import load_key_name_amount
@@ -173,8 +173,8 @@ def source_orders(spark: SparkSession, folder: str) -> DataFrame:
 def conform_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(accepted rows in the target's types, rejected rows with reasons)."""
     contract = order_contract(spark, folder)
-    src = read_table(spark, folder, "src_orders")
     check_supported(contract)
+    src = read_table(spark, folder, "src_orders", SOURCE_ORDERS_SCHEMA)
     return split_by_contract(src, contract)
 
 

@@ -17,9 +17,19 @@ ORDER_COLUMNS = [
 ]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of the folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+# The source order table as the source declares it.
+SOURCE_ORDERS_SCHEMA = (
+    "order_id bigint, source_id int, cust_name string, f_amount double, d_amount double, "
+    "de_amount decimal(22,6), b_vip boolean, priority_code bigint, store_code bigint, qty bigint, "
+    "big_ref bigint, d_create date, t_create bigint, dt_create timestamp_ntz, bin_photo binary, "
+    "tags array<string>, updated_at timestamp"
+)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read one table of the folder, under ``schema`` when one is declared."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def snapshot_orders(spark: SparkSession, folder: str) -> DataFrame:

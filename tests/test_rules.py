@@ -185,3 +185,18 @@ def test_replication_metrics_account_for_every_row(spark, tiny, where):
     assert sum(r["rows"] for r in rows) == log.count()
     assert sum(r["valid_rows"] for r in rows) == valid
     assert sum(r["batches"] for r in rows) == log.select("batch_id").distinct().count()
+
+
+@pytest.mark.parametrize("where", FOLDERS)
+def test_second_batch_copy_changes_nothing(spark, tiny, where):
+    folder = _folder(tiny, where)
+    contract = conform.order_contract(spark, folder)
+    first = conform.batch_copy_orders(spark, folder)
+    second = conform.copy_into_target(spark, folder, first, contract)
+    assert Counter(map(repr, first.collect())) == Counter(map(repr, second.collect()))
+
+
+def test_conformed_rows_take_the_stored_types(spark, tiny):
+    stored = spark.read.parquet(f"{tiny}/tgt_orders.parquet").drop("synced_at").schema
+    got = conform.conform_orders(spark, tiny).schema
+    assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in stored.fields]
