@@ -200,3 +200,18 @@ def test_conformed_rows_take_the_stored_types(spark, tiny):
     stored = spark.read.parquet(f"{tiny}/tgt_orders.parquet").drop("synced_at").schema
     got = conform.conform_orders(spark, tiny).schema
     assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in stored.fields]
+
+
+@pytest.mark.parametrize("where", FOLDERS)
+def test_vectors_come_back_bit_for_bit(spark, tiny, where):
+    import struct
+
+    folder = _folder(tiny, where)
+    original = {r["vec_id"]: r["embedding"] for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()}
+    decoded = {r["vec_id"]: r["embedding"] for r in conform.embedding_json_roundtrip(spark, folder).collect()}
+
+    def bits(arr):
+        return None if arr is None else [None if x is None else struct.pack("<f", x) for x in arr]
+
+    assert decoded.keys() == original.keys()
+    assert all(bits(decoded[k]) == bits(original[k]) for k in original)
