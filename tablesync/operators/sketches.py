@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.session import materialize
+
 # Marker row carrying a task's total decrement instead of a key's counter.
 _DECREMENT_ROW = "decrement"
 
@@ -72,8 +74,13 @@ def frequent_items(
     holds at most ``counters`` counters plus one input batch; the merge sees
     at most ``counters`` rows per task.
     """
-    local = df.select(key).where(F.col(key).isNotNull()).mapInPandas(
-        _summarise(counters, key), _SUMMARY_SCHEMA
+    # The per-task summaries are written once, so the steps below read a
+    # small table instead of running the summary again for each of them.
+    local = materialize(
+        df.select(key).where(F.col(key).isNotNull()).mapInPandas(
+            _summarise(counters, key), _SUMMARY_SCHEMA
+        ),
+        "frequent_items",
     )
     task_decrement = local.where(F.col("kind") == _DECREMENT_ROW).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n")
