@@ -159,9 +159,9 @@ def test_unstorable_types_are_refused(spark):
 
 def test_second_running_copy_is_refused(spark, tmp_path):
     rep = Replicator(spark, str(tmp_path / "target"), "k", ["k"])
-    held = rep._lock()
+    held = rep.acquire_lock()
     try:
         with pytest.raises(ReplicationRunning):
-            rep._lock()
+            rep.acquire_lock()
     finally:
-        held[0].delete(held[1], False)
+        Replicator.release_lock(held)
