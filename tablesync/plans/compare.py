@@ -66,6 +66,22 @@ FROM (VALUES ('missing'), ('extra'), ('changed'), ('equal')) st(status)
 LEFT JOIN d ON d.status = st.status GROUP BY st.status
 """
 
+_CMP_COPY = _CMP + " AND t.f_amount IS NOT DISTINCT FROM s.f_amount AND t.de_amount IS NOT DISTINCT FROM s.de_amount"
+
+# Reference SQL (DuckDB) for keys per difference class after the batch copy.
+VERIFY_AFTER_COPY_SQL = f"""
+WITH s AS ({conform.CONFORMED_ORDERS_SQL}),
+t AS ({conform.BATCH_COPY_SQL}),
+d AS (
+  SELECT CASE WHEN t.order_id IS NULL THEN 'missing' WHEN s.order_id IS NULL THEN 'extra'
+       WHEN bool_and({_CMP_COPY}) THEN 'equal' ELSE 'changed' END AS status
+  FROM s FULL OUTER JOIN t ON s.order_id = t.order_id
+  GROUP BY coalesce(s.order_id, t.order_id), s.order_id IS NULL, t.order_id IS NULL)
+SELECT st.status, count(d.status) AS keys
+FROM (VALUES ('missing'), ('extra'), ('changed'), ('equal')) st(status)
+LEFT JOIN d ON d.status = st.status GROUP BY st.status
+"""
+
 # Reference SQL (DuckDB) for the half-open key range.
 KEY_RANGE_SQL = "SELECT * FROM src_orders WHERE order_id > 100 AND order_id <= 200"
 
