@@ -215,3 +215,17 @@ def test_vectors_come_back_bit_for_bit(spark, tiny, where):
 
     assert decoded.keys() == original.keys()
     assert all(bits(decoded[k]) == bits(original[k]) for k in original)
+
+
+@pytest.mark.parametrize("where", FOLDERS)
+def test_merge_actions_add_up_to_the_target_size(spark, tiny, where):
+    folder = _folder(tiny, where)
+    snapshot = spark.read.parquet(f"{folder}/src_orders.parquet").count()
+    actions = {r["batch_id"]: r for r in replication.merge_action_counts(spark, folder).collect()}
+    progress = sorted(replication.stream_progress(spark, folder).collect(), key=lambda r: r["batch_id"])
+    size = snapshot
+    for row in progress:
+        a = actions[row["batch_id"]]
+        size += a["inserts"] - a["deletes"]
+        assert size == row["target_rows"]
+        assert a["updates"] + a["inserts"] + a["deletes"] + a["absent_deletes"] <= row["batch_rows"]
