@@ -139,3 +139,44 @@ def target_activity(
     ).select("req_id", "ts", "user_name", "request")
     numbered = global_row_number(kept, F.date_trunc("minute", ts), [ts, F.col("req_id")])
     return numbered.select(F.col("pos").cast("bigint"), "req_id", "ts", "user_name", "request")
+
+
+def statement_kind(request: F.Column) -> F.Column:
+    """The kind of a statement, read from its leading keywords whatever their case and spacing."""
+    head = F.upper(F.trim(F.regexp_replace(request, r"\s+", " ")))
+    names_stage = request.rlike(STAGE_NAME)
+    return (
+        F.when(head.startswith("MERGE"), F.lit("merge"))
+        .when(head.startswith("INSERT") & names_stage, F.lit("stage_insert"))
+        .when(head.startswith("INSERT"), F.lit("insert"))
+        .when(head.startswith("DELETE") & names_stage, F.lit("stage_clear"))
+        .when(head.startswith("DELETE"), F.lit("delete"))
+        .when(head.startswith("CREATE"), F.lit("create"))
+        .when(head.rlike(r"^SELECT COUNT\(\*\) FROM [^ ]+$"), F.lit("row_count"))
+        .when(head.startswith("SELECT"), F.lit("read"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def request_latency_by_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, failures and approximate latency quantiles per statement kind.
+
+    Quantiles come from Spark's mergeable quantile summary (rank error at
+    most 0.01% of a kind's timed requests); requests without a duration
+    count but are not timed.
+    """
+    log = read_table(spark, folder, "request_log")
+    q = F.percentile_approx("duration_us", [0.5, 0.95], 10_000)
+    return (
+        log.groupBy(statement_kind(F.col("request")).alias("kind"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count(F.when(~F.col("success"), 1)).alias("failed"),
+            q.alias("_q"),
+            F.max("duration_us").alias("max_us"),
+        )
+        .select(
+            "kind", "requests", "failed",
+            F.col("_q")[0].alias("p50_us"), F.col("_q")[1].alias("p95_us"), "max_us",
+        )
+    )

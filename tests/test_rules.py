@@ -229,3 +229,44 @@ def test_merge_actions_add_up_to_the_target_size(spark, tiny, where):
         size += a["inserts"] - a["deletes"]
         assert size == row["target_rows"]
         assert a["updates"] + a["inserts"] + a["deletes"] + a["absent_deletes"] <= row["batch_rows"]
+
+
+def _kind(request: str) -> str:
+    head = re.sub(r"\s+", " ", request).strip(" ").upper()
+    stage = re.search(r"(?<![A-Za-z0-9_.])[A-Za-z0-9_.]*_stage_[0-9]+(?![A-Za-z0-9_.])", request)
+    if head.startswith("MERGE"):
+        return "merge"
+    if head.startswith("INSERT"):
+        return "stage_insert" if stage else "insert"
+    if head.startswith("DELETE"):
+        return "stage_clear" if stage else "delete"
+    if head.startswith("CREATE"):
+        return "create"
+    if re.fullmatch(r"SELECT COUNT\(\*\) FROM [^ ]+", head):
+        return "row_count"
+    if head.startswith("SELECT"):
+        return "read"
+    return "other"
+
+
+@pytest.mark.parametrize("where", FOLDERS)
+def test_request_latency_by_kind(spark, tiny, where):
+    from tablesync.plans import requests
+
+    folder = _folder(tiny, where)
+    log = spark.read.parquet(f"{folder}/request_log.parquet").toPandas()
+    log["kind"] = log["request"].map(_kind)
+    got = {r["kind"]: r for r in requests.request_latency_by_kind(spark, folder).collect()}
+    assert set(got) == set(log["kind"])
+    for kind, rows in log.groupby("kind"):
+        r = got[kind]
+        assert r["requests"] == len(rows)
+        assert r["failed"] == int((~rows["success"].astype(bool)).sum())
+        timed = sorted(rows["duration_us"].dropna())
+        if timed:
+            assert r["max_us"] == timed[-1]
+            n = len(timed)
+            for q, col in ((0.5, "p50_us"), (0.95, "p95_us")):
+                lo = timed[max(0, int(-(-(q - 0.01) * n // 1)) - 1)]
+                hi = timed[min(n - 1, max(0, int(-(-(q + 0.01) * n // 1)) - 1))]
+                assert lo <= r[col] <= hi
