@@ -164,12 +164,6 @@ def order_contract(spark: SparkSession, folder: str) -> Contract:
     return declared.with_storage(read_table(spark, folder, "tgt_orders").schema)
 
 
-def source_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The source order table, one row per key (latest ``updated_at`` wins)."""
-    src = read_table(spark, folder, "src_orders")
-    return merge.latest_by_key(src, ORDER_KEY, "updated_at")
-
-
 def conform_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(accepted rows in the target's types, rejected rows with reasons)."""
     contract = order_contract(spark, folder)
