@@ -1,7 +1,7 @@
 """Vectorised word and shingle hashes of whole texts, read from Arrow buffers.
 
 A word is a maximal run of ASCII letters and digits or of non-ASCII characters,
-in lower case.  The hashes depend on the bytes alone, so every executor and
+compared in lower case.  The hashes depend on the bytes alone, so every executor and
 every run gives a word the same value.
 """
 
@@ -51,8 +51,8 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
 
 
 def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased bytes, the start and end of each word, and each text's first word (n + 1)."""
-    data, bounds = text_buffer(pc.utf8_lower(texts))
+    """The texts' bytes, the start and end of each word, and each text's first word (n + 1)."""
+    data, bounds = text_buffer(texts)
     inside = _WORD_BYTE[data[:-8]]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -81,7 +81,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and each text's first word (n + 1)."""
-    data, starts, ends, first = word_spans(texts)
+    data, starts, ends, first = word_spans(pc.utf8_lower(texts))
     return span_hashes(data, starts, ends), first
 
 
