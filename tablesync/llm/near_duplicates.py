@@ -22,6 +22,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Texts of similarity 0.8 share no band with probability (1 - 0.8 ** 6) ** 32, about 6 in 100,000.
 BANDS, ROWS = 32, 6
+#: Texts in a block, and shingles compared at once, where texts of a bucket are compared all with all.
+BLOCK, COLUMNS = 256, 4096
 
 
 def dart_signatures(cells: np.ndarray, doc: np.ndarray, docs: int, coordinates: int) -> np.ndarray:
@@ -118,12 +120,57 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _links_across(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between texts of one bucket that are in different classes so far.
+
+    ``members`` has band, node and root.  A bucket is cut into blocks of bounded size and
+    every pair of blocks is compared in one go, in a task of its own.  Of the links found
+    there, only as many are returned as connect what they connect.
+    """
+    buckets = members.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.count("*").alias("_n"))
+    buckets = buckets.filter("_low < _high").select("band", F.ceil(F.col("_n") / BLOCK).cast("int").alias("_blocks"))
+    rows = members.join(buckets, "band").withColumn("_own", F.pmod(F.hash("node"), "_blocks"))
+    rows = rows.join(sets.withColumnRenamed("doc_id", "node"), "node")
+    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    pair = [F.least("_own", "_other").alias("one"), F.greatest("_own", "_other").alias("two")]
+    rows = rows.select("band", *pair, "node", "root", "cells")
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, root = np.asarray(table["node"]), np.asarray(table["root"])
+        linked = similar_sets(table["cells"].combine_chunks()) & (root[:, None] != root)
+        label, before = np.arange(len(node)), None
+        while before is None or (label != before).any():
+            before = label
+            label = np.minimum(label, np.where(linked, label, len(node)).min(axis=1, initial=len(node)))
+        moved = label != np.arange(len(node))
+        return pa.table({"a": node[moved], "b": node[label[moved]]})
+
+    return rows.groupBy("band", "one", "two").applyInArrow(compare, "a long, b long").distinct()
+
+
+def similar_sets(cells: pa.ListArray) -> np.ndarray:
+    """Which pairs of the given sets have the similarity asked for, as a square table."""
+    size = np.diff(np.asarray(cells.offsets))
+    owner = np.repeat(np.arange(len(size)), size)
+    _, column, times = np.unique(np.asarray(cells.flatten()), return_inverse=True, return_counts=True)
+    often = np.flatnonzero(times[column] > 1)  # a cell that one set alone has is never shared
+    often = often[np.argsort(column[often], kind="stable")]
+    column = np.cumsum(np.diff(column[often], prepend=-1) > 0) - 1
+    shared = np.zeros((len(size), len(size)), dtype=np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        here = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        held = np.zeros((len(size), COLUMNS), dtype=np.float32)
+        held[owner[often[here]], column[here] - low] = 1
+        shared += held @ held.T
+    return shared >= SIMILARITY * (size[:, None] + size - shared)
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id and class_id, the least doc_id of its near duplicates.
 
     Equal texts are one node of the search and are never paired with each other.  In each
     band bucket every text is first checked against the bucket's least text only; texts of
-    a bucket that remain in different classes after that are then checked pair by pair.
+    a bucket that remain in different classes after that are then compared block by block.
     A text without words is like its equals only, a null text like none.  Rows that share
     a doc_id count as one document; rows without a doc_id take the class of an equal text
     or null.
@@ -146,12 +193,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     roots = components(links)
 
     placed = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("_low"), F.max("root").alias("_high"))
-    open_rows = materialize(placed.join(mixed.filter("_low < _high").select("band"), "band"), "open-buckets")
-    one = open_rows.select("band", F.col("node").alias("a"), F.col("root").alias("_ra"))
-    two = open_rows.select("band", F.col("node").alias("b"), F.col("root").alias("_rb"))
-    across = one.join(two, "band").filter("_ra > _rb").select("a", "b").distinct()
-    more = materialize(_verified(across, sets), "cross-links")
+    more = materialize(_links_across(placed, sets), "cross-links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
