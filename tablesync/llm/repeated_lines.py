@@ -116,10 +116,13 @@ def repeated_runs(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     """
     marks = materialize(fingerprints(docs, least), "fingerprints")
     often = marks.groupBy("fingerprint").agg(F.count("*").alias("_n"), F.sum(F.size("runs")).alias("_r"))
-    again = marks.join(often.filter("_n > 1 OR _r > 1").select("fingerprint"), "fingerprint")
+    # Written out, so that the join reads two plain shuffles and can split a frequent fingerprint.
+    often = materialize(often.filter("_n > 1 OR _r > 1").select("fingerprint"), "frequent")
+    again = marks.join(often, "fingerprint")
     runs = materialize(again.select("doc_id", F.col("words").alias("size"), F.inline("runs")), "runs")
     place = F.struct("doc_id", "start", "end", "size")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
+    first = materialize(first, "first-runs")
     later = (F.col("doc_id") > F.col("first.doc_id")) | (
         (F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") >= F.col("first.end"))
     )
