@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.recurrent import Adam, BidirectionalGRU
@@ -100,13 +100,22 @@ def _by_byte(stretches: np.ndarray, by_input: np.ndarray) -> np.ndarray:
     return rows.T
 
 
+def least_draws(rows: DataFrame, total: int, limit: int) -> list[Row]:
+    """At most ``limit`` of about ``total`` rows, those whose ``text`` hashes lowest.
+
+    Tasks pass on rows with low hashes only, so what reaches the driver doesn't grow with them.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64("text", F.lit(11)))
+    if total > 2 * limit:
+        drawn = drawn.filter(F.col("draw") < int(2.0**64 * 2 * limit / total - 2.0**63))
+    return drawn.orderBy("draw").limit(limit).collect()
+
+
 def train(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel | None:
     """Fit a model on at most ``limit`` rows with ``text`` and ``lang``; None if there are none."""
-    usable = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").filter(F.col("text").rlike(r"\p{L}"))
-    sample = usable.select(
-        "lang", F.substring("text", 1, 1000).alias("text"), F.xxhash64("text", F.lit(11)).alias("draw")
-    )
-    rows = sample.orderBy("draw", "lang").limit(limit).collect()
+    named = labelled.filter("lang IS NOT NULL")
+    usable = named.filter(F.col("text").rlike(r"\p{L}")).select("lang", F.substring("text", 1, 1000).alias("text"))
+    rows = least_draws(usable, named.select("lang").count(), limit)
     if not rows:
         return None
     model = LanguageModel(sorted({r["lang"] for r in rows}))
