@@ -20,7 +20,7 @@ from tablesync.operators import merge
 from tablesync.operators.sketches import frequent_items
 from tablesync.plans.tables import ORDER_KEY, change_log, read_table, snapshot_orders
 from tablesync.session import new_table_path
-from tablesync.streaming.replicate import land_in_order
+from tablesync.streaming.replicate import land_in_order, landed_files
 from tablesync.streaming.windowed import hourly_change_counts
 
 _VALID = "order_id IS NOT NULL AND _op IN ('r', 'c', 'u', 'd')"
@@ -28,8 +28,6 @@ _VALID = "order_id IS NOT NULL AND _op IN ('r', 'c', 'u', 'd')"
 LATE_AFTER_SECONDS = 60
 # Counters per task for the heavy-hitter summary: the overcount is below N / 2001.
 HEAVY_HITTER_COUNTERS = 2000
-# Files the landed feed is split into for the streaming count.
-STREAM_FILES = 16
 
 # Reference SQL (DuckDB) for overtaken changes.
 LATE_CHANGE_SQL = f"""
@@ -149,13 +147,12 @@ def batch_commit_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def change_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid changes per operation and UTC hour of commit time, read as a stream.
 
-    The landed log is laid out as a file stream sees it and counted by a
-    streaming aggregation with a two-day lateness bound, so changes that
-    arrive hours late still reach their window.
+    The landed log is laid out as a file stream sees it.  Every change counts
+    once in the hour of its commit, however late it arrives.
     """
     log = change_log(spark, folder)
     landed = new_table_path(spark, "landed_changes")
-    land_in_order(log, landed, STREAM_FILES)
+    land_in_order(log, landed, landed_files(spark))
     out = new_table_path(spark, "change_rate")
     return hourly_change_counts(spark, landed, log.schema, out, ORDER_KEY)
 

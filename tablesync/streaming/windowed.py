@@ -1,12 +1,8 @@
 """Windowed counts of a change feed as a Structured Streaming job.
 
-Changes are read as a file stream, repeated deliveries are dropped by their
-log position within a lateness bound, and valid changes are counted per
-operation in tumbling hours of commit time.  The aggregation runs in update
-mode; every micro-batch's updated counts are written to a folder named by the
-micro-batch, and the final result is the last update of each window.  State is
-bounded by the watermark: a window's counts and a position's dedupe entry are
-dropped once commit time has moved past them by more than the lateness bound.
+Every micro-batch of the file stream writes the log position, hour and operation
+of its valid changes.  The counts are taken over these, each position once, so a
+change counts however late it arrives and however often it is delivered.
 """
 
 from __future__ import annotations
@@ -15,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.functions.times import utc_hour_start
 from tablesync.operators import changes as ch
-from tablesync.operators import merge
 from tablesync.streaming.replicate import write_once
 
 
@@ -26,7 +22,6 @@ def hourly_change_counts(
     schema: T.StructType,
     out_dir: str,
     key: str,
-    lateness: str = "2 days",
     files_per_batch: int = 4,
 ) -> DataFrame:
     """Run the stream over every file in ``source_dir``; return the final counts."""
@@ -35,27 +30,19 @@ def hourly_change_counts(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    valid = (
-        stream.where(ch.is_valid_change(key))
-        .withWatermark("committed_at", lateness)
-        .dropDuplicatesWithinWatermark([ch.SEQ])
+    positions = stream.where(ch.is_valid_change(key)).select(
+        ch.SEQ, utc_hour_start(F.col("committed_at")).alias("window_start"), F.col(ch.OP).alias("op")
     )
-    counts = valid.groupBy(
-        F.window("committed_at", "1 hour").start.alias("window_start"), F.col(ch.OP).alias("op")
-    ).agg(F.count("*").alias("changes"))
 
-    def keep(updates: DataFrame, epoch: int) -> None:
-        write_once(updates.withColumn("epoch", F.lit(epoch)), f"{out_dir}/updates/epoch={epoch}")
+    def keep(found: DataFrame, epoch: int) -> None:
+        write_once(found.distinct(), f"{out_dir}/positions/epoch={epoch}")
 
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(keep)
+        positions.writeStream.foreachBatch(keep)
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    return merge.latest_by_key(updates, ["window_start", "op"], "epoch").select(
-        "window_start", "op", "changes"
-    )
+    found = spark.read.parquet(f"{out_dir}/positions").dropDuplicates([ch.SEQ])
+    return found.groupBy("window_start", "op").agg(F.count("*").alias("changes"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -16,6 +17,7 @@ from tablesync.operators.sketches import frequent_items
 from tablesync.sinks.staged import merge_statement, refuse_unstorable
 from tablesync.sources.ranges import range_predicates, range_scan
 from tablesync.streaming.replicate import ReplicationRunning, Replicator
+from tablesync.streaming.windowed import hourly_change_counts
 
 
 def test_apply_changes_latest_position_wins(spark):
@@ -165,3 +167,64 @@ def test_second_running_copy_is_refused(spark, tmp_path):
             rep.acquire_lock()
     finally:
         Replicator.release_lock(held)
+
+
+def _feed(spark, path, rows, mode="errorifexists"):
+    """One file of change rows (batch_id, seq, key, name)."""
+    df = spark.createDataFrame(rows, "batch_id long, _seq long, id long, name string")
+    df.withColumn("_op", F.lit("u")).coalesce(1).write.mode(mode).parquet(path)
+
+
+def _replicator(spark, target):
+    rep = Replicator(spark, target, "id", ["id", "name"])
+    rep.load_snapshot(spark.createDataFrame([(1, "old")], "id long, name string"))
+    return rep
+
+
+def _names(rep):
+    return {r["id"]: r["name"] for r in rep.current().collect()}
+
+
+def test_batch_in_two_files_is_applied_whole(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _feed(spark, feed, [(1, 1, 1, "a"), (1, 2, 2, "b")])
+    _feed(spark, feed, [(1, 3, 3, "c")], "append")
+    rep = _replicator(spark, str(tmp_path / "target"))
+    rep.run(feed, spark.read.parquet(feed).schema, files_per_batch=1)
+    assert _names(rep) == {1: "a", 2: "b", 3: "c"}
+
+
+def test_start_without_saved_position_begins_from_the_snapshot(spark, tmp_path):
+    first, second, target = (str(tmp_path / n) for n in ("first", "second", "target"))
+    _feed(spark, first, [(1, 1, 1, "a"), (1, 2, 2, "b")])
+    rep = _replicator(spark, target)
+    rep.run(first, spark.read.parquet(first).schema)
+    (tmp_path / "target/stream-0/_checkpoint").rename(tmp_path / "lost")
+    _feed(spark, second, [(1, 1, 1, "a"), (1, 2, 2, "b"), (2, 3, 3, "c")])
+    rep = _replicator(spark, target)
+    rep.run(second, spark.read.parquet(second).schema)
+    assert _names(rep) == {1: "a", 2: "b", 3: "c"}
+
+
+def test_lock_of_a_dead_run_is_taken_over(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _feed(spark, feed, [(1, 1, 1, "a")])
+    rep = _replicator(spark, str(tmp_path / "target"))
+    left = tmp_path / "target/_running-0"
+    left.touch()
+    with pytest.raises(ReplicationRunning):
+        rep.acquire_lock()
+    os.utime(left, (0, 0))
+    rep.run(feed, spark.read.parquet(feed).schema)
+    assert _names(rep) == {1: "a"}
+
+
+def test_hourly_counts_take_late_and_repeated_changes_once(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    rows = [(1, "2026-05-07 10:00"), (2, "2026-05-02 10:30"), (1, "2026-05-07 10:00"), (3, "2026-05-07 10:10")]
+    for seq, at in rows:
+        row = spark.createDataFrame([(seq, 1, "u", at)], "_seq long, id long, _op string, at string")
+        row.withColumn("committed_at", F.to_timestamp("at")).coalesce(1).write.mode("append").parquet(feed)
+    schema = spark.read.parquet(feed).schema
+    counts = hourly_change_counts(spark, feed, schema, str(tmp_path / "out"), "id", files_per_batch=1)
+    assert sorted(r["changes"] for r in counts.collect()) == [1, 2]
