@@ -50,7 +50,7 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     hashes = mix(span_hashes(data, starts, ends) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     total = np.add.reduceat(hashes, head) if len(head) else np.zeros(0, dtype=np.uint64)
     doc = owner[head]
-    last = np.append(head[1:], len(starts)) - 1
+    last = np.append(head[1:], len(starts))[: len(head)] - 1
     return mix(total), words, starts[head] - bounds[doc], ends[last] - bounds[doc], np.searchsorted(doc, np.arange(len(first)))
 
 
