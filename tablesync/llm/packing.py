@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.token_ids import encoder
-from tablesync.llm.words import slices
+from tablesync.llm.token_ids import ENCODED_BYTES, as_binary, encoder
+from tablesync.llm.words import slices, spread
 from tablesync.session import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -132,21 +132,23 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Da
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+        encode = encoder(tokenizer).encode
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
-                rows = []
-                ids = encode(part.column("text").to_pylist())
-                for doc, raw in zip(part.column("doc_id").to_pylist(), ids, strict=True):
-                    raw += end
-                    n = len(raw) // 4
-                    cuts = [0, *range((n - 1) % size + 1, n + 1, size)]
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                        rows.append((doc, k, a, b - a, raw[4 * a : 4 * b], task, int(seen[b - a])))
-                        seen[b - a] += 1
+            for part in slices(batch, "text", ENCODED_BYTES):
+                ids, n = encode(part.column("text"), end_id)
+                doc, piece = spread(-(-n // size))
+                head = ((n - 1) % size + 1)[doc]
+                length = np.where(piece == 0, head, size)
+                start = np.where(piece == 0, 0, head + (piece - 1) * size)
+                order, copies = np.argsort(length, kind="stable"), np.bincount(length, minlength=size + 1)
+                nth = np.empty(len(length), dtype=np.int64)
+                nth[order] = seen[length[order]] + spread(copies)[1]
+                seen += copies
+                names = part.column("doc_id").take(pa.array(doc))
+                rows = (names, piece, start, length, as_binary(ids, length), np.full(len(doc), task), nth)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECE_TYPES, strict=True)],
+                    [pa.array(c).cast(t) for c, t in zip(rows, _PIECE_TYPES, strict=True)],
                     names=[c.split()[0] for c in PIECES.split(", ")],
                 )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.packing import tokenizer_text
-from tablesync.llm.token_ids import encoder
+from tablesync.llm.token_ids import ENCODED_BYTES, as_binary, encoder
 from tablesync.llm.words import slices, spread
 from tablesync.session import materialize, new_table_path
 
@@ -119,10 +119,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> D
     """doc_id and ids (little-endian unsigned 32-bit) of every text, ``end_id`` last; null is empty."""
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+        encode = encoder(tokenizer).encode
         for batch in batches:
-            for part in slices(batch, "text"):
-                raw = pa.array([x + end for x in encode(part.column("text").to_pylist())], pa.binary())
+            for part in slices(batch, "text", ENCODED_BYTES):
+                raw = as_binary(*encode(part.column("text"), end_id))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), raw], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ids, "doc_id long, ids binary")
@@ -208,9 +208,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 doc, place = spread(-(-n // CHECKPOINT))
                 points = np.frombuffer(b"".join(part.column("checkpoints").to_pylist()), dtype="<i8")
                 at = (np.cumsum(size) - size)[doc] * 8 + points
-                raw = book.decode(data, at, np.minimum(n[doc] - place * CHECKPOINT, CHECKPOINT)).tobytes()
-                ends = np.concatenate([[0], np.cumsum(n) * 4])
-                out = pa.array([raw[a:b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
+                out = as_binary(book.decode(data, at, np.minimum(n[doc] - place * CHECKPOINT, CHECKPOINT)), n)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in ("doc_id", "file", "n_tokens")), out],
                     names=["doc_id", "file", "n_tokens", "ids"],

@@ -25,7 +25,7 @@ from tablesync.llm import (
     token_files,
     toxicity,
 )
-from tablesync.llm.token_ids import Encoder
+from tablesync.llm.token_ids import Encoder, as_binary
 from tablesync.session import new_table_path
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -79,7 +79,11 @@ def test_packing_keeps_every_piece_and_fills_sequences():
 def test_remembered_chunks_give_the_tokenizers_ids(name):
     encoder = Encoder(packing.tokenizer_text(name))
     texts = ["".join(RNG.choices("ab C1.,_-!  \n\t'sé²½ßİ\x1f", k=RNG.randint(0, 14))) for _ in range(2000)]
-    assert encoder.encode([*texts, None]) == [encoder.whole(t) for t in [*texts, ""]]
+    parts = ["don't", "'LL", "<|endoftext|>", "<|", "привет", "Σ", "中文", "\u0301", "\xa0", "\u2003", "\u3000", "×", "÷", "\r\n", *"aÉ7_ \t "]
+    texts += ["".join(RNG.choices(parts, k=RNG.randint(0, 14))) for _ in range(5000)]
+    end = (2).to_bytes(4, "little")
+    coded = as_binary(*encoder.encode(pa.array([*texts, None]), 2))
+    assert coded.to_pylist() == [encoder.whole(t) + end for t in [*texts, ""]]
 
 
 def test_packed_pieces_join_to_the_documents(spark):
