@@ -262,7 +262,8 @@ def narrow(c: Column, target: T.DataType, policy: str = "error") -> Column:
         d = c.cast("double")
         if policy == "wrap":
             return (
-                F.when(d > FLOAT_MAX, F.lit(float("inf")))
+                F.when(F.isnan(d), d)  # compares as greater than any number
+                .when(d > FLOAT_MAX, F.lit(float("inf")))
                 .when(d < -FLOAT_MAX, F.lit(float("-inf")))
                 .otherwise(d)
                 .cast("float")

@@ -73,7 +73,8 @@ SELECT order_id,
   CAST(((store_code + 32768) % 65536 + 65536) % 65536 - 32768 AS SMALLINT) AS store_code,
   CAST(((qty::HUGEINT + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER) AS qty,
   big_ref,
-  CASE WHEN f_amount > 3.4028234663852886e38 THEN CAST('inf' AS FLOAT)
+  CASE WHEN isnan(f_amount) THEN CAST('nan' AS FLOAT)
+       WHEN f_amount > 3.4028234663852886e38 THEN CAST('inf' AS FLOAT)
        WHEN f_amount < -3.4028234663852886e38 THEN CAST('-inf' AS FLOAT)
        ELSE CAST(f_amount AS FLOAT) END AS f_amount
 FROM src_orders

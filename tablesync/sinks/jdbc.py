@@ -16,7 +16,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from tablesync.functions.scalars import array_to_json
 from tablesync.sinks.staged import STAGE_ATTEMPTS, merge_statement, quote_identifier, refuse_unstorable
 
 # Rows per JDBC insert batch and per read fetch.
@@ -91,9 +93,15 @@ def read(
     return reader.load()
 
 
+def arrays_as_text(df: DataFrame) -> DataFrame:
+    """Array columns as JSON text, since databases without an array type can't take them."""
+    arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
+    return df.withColumns({name: array_to_json(df[name]) for name in arrays}) if arrays else df
+
+
 def _writer(df: DataFrame, url: str, table: str, batch_size: int, properties: dict[str, str] | None):
     w = (
-        df.write.format("jdbc")
+        arrays_as_text(df).write.format("jdbc")
         .option("url", url)
         .option("dbtable", table)
         .option("batchsize", batch_size)
@@ -162,8 +170,8 @@ def upsert(
     created = False
     try:
         for _ in range(STAGE_ATTEMPTS):
+            _writer(batch, url, q(stage), batch_size, properties).mode("overwrite").save()
             created = True
-            _writer(batch, url, stage, batch_size, properties).mode("overwrite").save()
             if runner.scalar(f"SELECT COUNT(*) FROM {q(stage)}") == expected:
                 break
         else:

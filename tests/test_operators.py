@@ -8,12 +8,14 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.operators import changes as ch
-from tablesync.operators import diff, merge
+from tablesync.operators import conform, diff, merge
 from tablesync.operators.envelopes import Field, decode_messages, retried_messages
 from tablesync.operators.ordering import gap_sessions, global_row_number
 from tablesync.operators.sketches import frequent_items
+from tablesync.sinks import jdbc
 from tablesync.sinks.staged import merge_statement, refuse_unstorable
 from tablesync.sources.ranges import range_predicates, range_scan
 from tablesync.streaming.replicate import ReplicationRunning, Replicator
@@ -228,3 +230,66 @@ def test_hourly_counts_take_late_and_repeated_changes_once(spark, tmp_path):
     schema = spark.read.parquet(feed).schema
     counts = hourly_change_counts(spark, feed, schema, str(tmp_path / "out"), "id", files_per_batch=1)
     assert sorted(r["changes"] for r in counts.collect()) == [1, 2]
+
+
+def test_messages_may_begin_with_any_white_space(spark):
+    # Made-up change messages for the test.
+    messages = spark.createDataFrame(
+        [(1, '\n\t {"op": "c", "seq": 1, "after": {"k": 5}}'), (2, "\t\n "), (3, ""), (4, "\n[1]")], "m long, value string"
+    )
+    decoded, refused = decode_messages(messages, [Field("k", "bigint")], "k", carry=("m",))
+    assert [(r["m"], r["k"]) for r in decoded.collect()] == [(1, 5)]
+    assert {r["m"]: r["reason"] for r in refused.collect()} == {2: "empty", 3: "empty", 4: "malformed"}
+
+
+def test_wrapping_to_float_keeps_what_is_not_a_number(spark):
+    rows = spark.createDataFrame([(float("nan"),), (1e300,), (-1e300,), (1.5,), (None,)], "d double")
+    got = [r[0] for r in rows.select(conform.narrow(F.col("d"), T.FloatType(), "wrap")).collect()]
+    assert got[0] != got[0]
+    assert got[1:] == [float("inf"), float("-inf"), 1.5, None]
+
+
+class RecordedDatabase:
+    """Stands in for a database: keeps what would be written and run."""
+
+    def __init__(self, fails: bool = False):
+        self.fails, self.stages, self.statements = fails, [], []
+
+    def writer(self, df, url, table, batch_size, properties):
+        self.stages.append(table)
+        return self
+
+    def mode(self, _):
+        return self
+
+    def save(self):
+        if self.fails:
+            raise OSError("connection lost")
+
+    def scalar(self, sql):
+        self.statements.append(sql)
+        return 1
+
+    def execute(self, statements):
+        self.statements += statements
+
+
+def test_database_stage_has_one_name_and_is_dropped_only_if_written(spark, monkeypatch):
+    batch = spark.createDataFrame([(1, "a", "u")], "id long, name string, _op string")
+    database = RecordedDatabase()
+    monkeypatch.setattr(jdbc, "_writer", database.writer)
+    jdbc.upsert(batch, "jdbc:none", "Shop.orders", ["id"], database)
+    (stage,) = database.stages
+    assert stage.startswith('"Shop"."orders_stage_')
+    assert len(database.statements) == 3 and all(stage in s for s in database.statements)
+
+    lost = RecordedDatabase(fails=True)
+    monkeypatch.setattr(jdbc, "_writer", lost.writer)
+    with pytest.raises(OSError, match="connection lost"):
+        jdbc.upsert(batch, "jdbc:none", "Shop.orders", ["id"], lost)
+    assert lost.statements == []
+
+
+def test_arrays_reach_a_database_as_json(spark):
+    rows = spark.createDataFrame([(1, ["a", 'b"']), (2, None)], "id long, tags array<string>")
+    assert [r["tags"] for r in jdbc.arrays_as_text(rows).orderBy("id").collect()] == ['["a","b\\""]', None]
