@@ -107,7 +107,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cells, "doc_id long, cells array<int>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingle multisets have the similarity asked for."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("cells").alias("_x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("cells").alias("_y"))
@@ -189,7 +189,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     pairs = shared.filter("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
     nodes = shared.select(F.col("node").alias("doc_id")).distinct()
     sets = materialize(shingle_sets(docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi")), "shingles")
-    links = materialize(_verified(pairs, sets), "near-links")
+    links = materialize(similar_pairs(pairs, sets), "near-links")
     roots = components(links)
 
     placed = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))

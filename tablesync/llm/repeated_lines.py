@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.llm.near_duplicates import SHINGLE_WORDS, SIMILARITY, shingle_sets, similar_pairs
 from tablesync.llm.words import mix, slices, span_hashes, spread, text_buffer, word_spans
 from tablesync.session import materialize
 
 #: Shorter runs are left alone: a few common words recur by chance.
 MIN_WORDS = 8
-#: A document sharing this much of its words with one earlier document counts as its copy.
-COPY_SHARE = 0.5
 
 FINGERPRINTS = (
     "doc_id long, words int, fingerprint long, "
@@ -131,25 +130,49 @@ def repeated_runs(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     )
 
 
+def copies(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Pairs doc_id and source_doc that are near duplicates once all other repeats are cut.
+
+    Cutting a passage from both texts of a pair makes them less alike, so pairs are compared
+    as they will be left, and again whenever one of their texts has lost more.
+    """
+    pair = ["doc_id", "source_doc"]
+    small, large = F.least("size", "source_size"), F.greatest("size", "source_size")
+    alike = small - SHINGLE_WORDS + 1 >= SIMILARITY * (large - SHINGLE_WORDS + 1)
+    kept = materialize(runs.filter("doc_id <> source_doc").filter(alike).select(pair).distinct(), "copies")
+    waiting = kept
+    while not waiting.isEmpty():
+        ends = waiting.select(F.explode(F.array(*pair)).alias("doc_id")).distinct()
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(ends, "doc_id", "left_semi")
+        left = cut_runs(texts, runs.join(kept, pair, "left_anti").join(ends, "doc_id", "left_semi"))
+        near = similar_pairs(waiting.toDF("a", "b"), materialize(shingle_sets(left), "copy-shingles")).toDF(*pair)
+        lost = materialize(waiting.join(near, pair, "left_anti"), "no-copies")
+        kept = materialize(kept.join(lost, pair, "left_anti"), "copies")
+        shorter = lost.select("doc_id").distinct()
+        waiting = kept.join(shorter, "doc_id", "left_semi").unionByName(
+            kept.join(shorter.toDF("source_doc"), "source_doc", "left_semi")
+        )
+        waiting = materialize(waiting.distinct(), "changed-copies")
+    return kept
+
+
 def drop_repeated_runs(docs: DataFrame, keep_copies: bool = False, least: int = MIN_WORDS) -> DataFrame:
     """Cut later repeats out of ``text``; add ``removed_runs`` and ``removed_chars``.
 
-    With ``keep_copies`` a document that shares half its words and half the other's with
-    one earlier document keeps what both have in common: it is a copy, to be judged whole
-    by a near-duplicate search.  Runs repeated from elsewhere are cut from both.  Null and
-    empty texts and rows without a doc_id stay as they are; rows that share a doc_id are
-    cut alike.
+    With ``keep_copies`` a near duplicate of an earlier document keeps what both have in
+    common, to be judged whole by a near-duplicate search.  Runs repeated from elsewhere
+    are cut from both.  Null and empty texts and rows without a doc_id stay as they are;
+    rows that share a doc_id are cut alike.
     """
     runs = repeated_runs(docs, least)
     if keep_copies:
-        per_source = runs.groupBy("doc_id", "source_doc").agg(
-            F.countDistinct("start").alias("_runs"),
-            F.sum("words").alias("_shared"),
-            F.max(F.greatest("size", "source_size")).alias("_size"),
-            F.collect_list(F.struct("start", "end")).alias("_spans"),
-        )
-        copied = (F.col("doc_id") != F.col("source_doc")) & (F.col("_shared") >= COPY_SHARE * F.col("_size"))
-        runs = per_source.filter(~copied).select("doc_id", F.inline("_spans"))
+        runs = materialize(runs, "repeats")
+        runs = runs.join(copies(docs, runs), ["doc_id", "source_doc"], "left_anti")
+    return cut_runs(docs, runs)
+
+
+def cut_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Cut the given runs out of ``text``; add ``removed_runs`` and ``removed_chars``."""
     spans = runs.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
     columns = [c for c in docs.columns if c not in ("removed_runs", "removed_chars")]
     joined = docs.select(columns).join(spans, "doc_id", "left")

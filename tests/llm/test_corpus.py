@@ -168,6 +168,22 @@ def test_later_repeats_of_a_passage_are_cut(spark):
     assert repeated_lines.drop_repeated_runs(odd(spark)).count() == 8
 
 
+def test_only_near_duplicates_keep_what_they_share(spark):
+    def sentences(n):
+        return [prose(10).capitalize() + "." for _ in range(n)]
+
+    passage, whole, common = sentences(6), sentences(30), sentences(20)
+    texts = [passage + sentences(4), passage + sentences(4), whole, whole[:-1] + sentences(1)]
+    # The last two are near duplicates only as long as they hold what the document before them has too.
+    ends = sentences(5)
+    texts += [common + sentences(40), common + ends + sentences(2), common + ends + sentences(2)]
+    docs = table(spark, [" ".join(t) for t in texts])
+    rows = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_runs(docs, keep_copies=True).collect()}
+    assert rows[2] == " ".join(texts[1][6:])
+    assert rows[4] == " ".join(texts[3])
+    assert rows[7] == " ".join(texts[6][25:])
+
+
 def test_masks_hit_every_stretch_with_three_changed_words(spark):
     item = prose(15)
     texts = []
