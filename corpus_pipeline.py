@@ -25,7 +25,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     Copies of whole documents are left for the next stage, which judges them as a whole.
     """
     cut = repeated_lines.drop_repeated_runs(docs, keep_copies=True)
-    cut = cut.filter("removed_runs = 0 OR text RLIKE '\\\\w'")
+    cut = cut.filter("removed_runs = 0 OR text RLIKE '[\\\\p{L}\\\\p{N}]'")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)

@@ -238,6 +238,15 @@ def test_toxic_words_are_found_in_long_texts():
     assert low < 0.3 < high and 0 <= empty < 0.3
 
 
+def test_text_left_in_any_script_stays(spark):
+    import corpus_pipeline
+
+    passage = "Восемь слов этого отрывка есть в обоих текстах сразу."
+    texts = [f"{passage} Первый текст кончается так.", f"{passage} Второй текст длиннее и кончается совсем иначе.", passage]
+    rows = corpus_pipeline.without_repeated_lines(spark, table(spark, texts), "").filter("doc_id > 1").collect()
+    assert [r["text"] for r in rows] == ["Второй текст длиннее и кончается совсем иначе."]
+
+
 def test_pipeline_gives_training_sequences(spark):
     import corpus_pipeline
 
