@@ -20,8 +20,8 @@ from tablesync.llm.words import slices, text_buffer
 UNKNOWN = "und"
 STRETCH = 64
 HIDDEN = 8
-#: The network learns from at most this many labelled documents, of each a stretch of 1,000 characters.
-TRAINING_DOCUMENTS = 4000
+#: The network learns from about this many different texts of each language, of each the first 1,000 characters.
+TRAINING_TEXTS = 1000
 TRAINING_STEPS = 500
 #: Stretches worked on at once, so that their states fit in the processor's cache.
 LANES = 2048
@@ -100,22 +100,22 @@ def _by_byte(stretches: np.ndarray, by_input: np.ndarray) -> np.ndarray:
     return rows.T
 
 
-def least_draws(rows: DataFrame, total: int, limit: int) -> list[Row]:
-    """At most ``limit`` of about ``total`` rows, those whose ``text`` hashes lowest.
+def draw_texts(labelled: DataFrame, limit: int) -> list[Row]:
+    """About ``limit`` different texts of each language, or all if it has fewer.
 
-    Tasks pass on rows with low hashes only, so what reaches the driver doesn't grow with them.
+    Texts are drawn by their hash, at a share that follows from how many different ones the
+    language has.  Copies count once, and what reaches the driver doesn't grow with the rows.
     """
-    drawn = rows.withColumn("draw", F.xxhash64("text", F.lit(11)))
-    if total > 2 * limit:
-        drawn = drawn.filter(F.col("draw") < int(2.0**64 * 2 * limit / total - 2.0**63))
-    return drawn.orderBy("draw").limit(limit).collect()
+    named = labelled.filter("lang IS NOT NULL").select("lang", F.substring("text", 1, 1000).alias("text"))
+    usable = named.filter(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text", F.lit(11)))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    drawn = usable.join(F.broadcast(sizes), "lang").filter(F.col("draw") / 2.0**64 + 0.5 <= limit / F.col("texts"))
+    return sorted(drawn.select("lang", "text").distinct().collect())
 
 
-def train(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel | None:
-    """Fit a model on at most ``limit`` rows with ``text`` and ``lang``; None if there are none."""
-    named = labelled.filter("lang IS NOT NULL")
-    usable = named.filter(F.col("text").rlike(r"\p{L}")).select("lang", F.substring("text", 1, 1000).alias("text"))
-    rows = least_draws(usable, named.select("lang").count(), limit)
+def train(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageModel | None:
+    """Fit a model on rows with ``text`` and ``lang``, about ``limit`` texts a language; None if there are none."""
+    rows = draw_texts(labelled, limit)
     if not rows:
         return None
     model = LanguageModel(sorted({r["lang"] for r in rows}))
@@ -161,8 +161,14 @@ def held_out(parts: int, part: int, key: str = "doc_id") -> Column:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """Keep the documents whose text is in a language that ``lang`` names somewhere; the columns stay."""
-    found = identify(docs, train(docs), docs.columns)
+    """Keep the documents whose text is in a language that ``lang`` names somewhere; the columns stay.
+
+    If ``lang`` names none, every text with a letter stays.
+    """
+    model = train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model, docs.columns)
     return found.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

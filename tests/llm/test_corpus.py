@@ -228,6 +228,18 @@ def test_language_is_learned_from_labelled_texts(spark):
     assert [r["lang_pred"] for r in found.collect()] == ["und", "aa", "zz", "und", "und"]
 
 
+def test_copies_and_rare_languages_are_drawn_fairly(spark):
+    rows = [(k, f"copy {k % 3}", "aa", "a") for k in range(3000)] + [(k, f"text {k}", "bb", "a") for k in range(3000)]
+    drawn = language.draw_texts(spark.createDataFrame([*rows, (1, "rare", "cc", "a")], SCHEMA), 100)
+    found = Counter(r["lang"] for r in drawn)
+    assert found["aa"] == 3 and found["cc"] == 1 and 60 < found["bb"] < 140
+
+
+def test_texts_stay_when_no_language_is_named(spark):
+    docs = table(spark, ["some text", "текст", "12 !", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in language.drop_unidentified(docs).collect()} == {1, 2}
+
+
 def test_toxic_words_are_found_in_long_texts():
     clean = [prose(80) for _ in range(300)]
     toxic = np.array([k % 3 == 0 for k in range(300)])
