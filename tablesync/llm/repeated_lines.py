@@ -10,7 +10,9 @@ whole, and overlapping repeats join into the longest repeated run around a finge
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.near_duplicates import SHINGLE_WORDS, SIMILARITY, shingle_sets, similar_pairs
-from tablesync.llm.words import mix, slices, span_hashes, spread, text_buffer, word_spans
+from tablesync.llm.words import mix, slices, span_hashes, spread, text_buffer, wide_characters, word_spans
 from tablesync.session import materialize
 
 #: Shorter runs are left alone: a few common words recur by chance.
 MIN_WORDS = 8
+#: Signs that end a sentence without a space after them.
+SENTENCE_ENDS = [ord(c) for c in "。｡！？।؟۔"]
 
 FINGERPRINTS = (
     "doc_id long, words int, fingerprint long, "
@@ -38,6 +42,8 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     stop = body == 10
     closes = (body[:-1] == 46) | (body[:-1] == 33) | (body[:-1] == 63)
     stop[1:] |= closes & ((body[1:] == 32) | (body[1:] == 10))
+    _, after, code = wide_characters(data)
+    stop[after[np.isin(code, SENTENCE_ENDS)] - 1] = True
     line_of_byte = np.cumsum(stop)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     line = line_of_byte[starts] if len(starts) else np.zeros(0, dtype=np.int64)
@@ -205,7 +211,19 @@ def cut_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.mapInArrow(cut, schema)
 
 
-_TAIL = re.compile(rb"[^\w\s\x80-\xff]*\s*")
+def _one_of(categories: tuple[str, ...]) -> bytes:
+    """A pattern for the UTF-8 bytes of one non-ASCII character of these Unicode categories."""
+    found = [chr(c).encode() for c in range(128, 0x20000) if unicodedata.category(chr(c)) in categories]
+    return b"|".join(
+        re.escape(lead) + b"[" + b"".join(re.escape(c[-1:]) for c in group) + b"]"
+        for lead, group in groupby(found, lambda c: c[:-1])
+    )
+
+
+#: Opening brackets and quotes belong to what follows.
+_TAIL = re.compile(
+    rb"(?:[^\w\s\x80-\xff]|" + _one_of(("Pc", "Pd", "Pe", "Pf", "Po")) + rb")*(?:\s|" + _one_of(("Zs", "Zl", "Zp")) + rb")*"
+)
 
 
 def _after(raw: bytes, end: int) -> int:

@@ -1,12 +1,14 @@
 """Vectorised word and shingle hashes of whole texts, read from Arrow buffers.
 
-A word is a maximal run of ASCII letters and digits or of non-ASCII characters,
-compared in lower case.  The hashes depend on the bytes alone, so every executor and
-every run gives a word the same value.
+A word is a maximal run of ASCII letters and digits or of non-ASCII characters other
+than punctuation and spaces, compared in lower case.  In scripts that put no spaces
+between words, such as Chinese, Japanese and Thai, each character is a word.  The hashes
+depend on the bytes alone, so every executor and every run gives a word the same value.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,19 @@ SLICE_BYTES = 2_000_000
 
 _WORD_BYTE = np.zeros(256, dtype=bool)
 _WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+#: Ranges of the scripts without spaces: South-East Asian ones, kana, Bopomofo, Yi and Han.
+_UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007),
+    (0x3021, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9DF),
+    (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF),
+)
+_PART, _WHOLE, _BETWEEN = range(3)
+#: Whether a character is part of a word, a whole word or between words; only used from 128 up.
+_ROLE = np.full(0x110000, _PART, dtype=np.uint8)
+for _low, _high in _UNSPACED:
+    _ROLE[_low : _high + 1] = _WHOLE
+#: No punctuation or space has a higher code than this.
+_ROLE[[c for c in range(128, 0x20000) if unicodedata.category(chr(c))[0] in "PZ"]] = _BETWEEN
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
 
@@ -50,14 +65,31 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and code of each non-ASCII character in UTF-8 bytes that end in padding."""
+    start = np.flatnonzero(data >= 0xC0)
+    lead = data[start].astype(np.int32)
+    length = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> length)
+    for k in range(1, 4):
+        code = np.where(k < length, code << 6 | data[start + k] & 0x3F, code)
+    return start, start + length, code
+
+
 def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes, the start and end of each word, and each text's first word (n + 1)."""
     data, bounds = text_buffer(texts)
     inside = _WORD_BYTE[data[:-8]]
+    start, end, code = wide_characters(data)
+    role = _ROLE[code]
+    between, whole = role == _BETWEEN, role == _WHOLE
+    for k in range(4):
+        inside[np.minimum(start[between] + k, end[between] - 1)] = False
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
-    edges = bounds[(bounds > 0) & (bounds < len(inside))]
+    edges = np.concatenate([bounds, start[whole], end[whole]])
+    edges = edges[(edges > 0) & (edges < len(inside))]
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1

@@ -26,6 +26,7 @@ from tablesync.llm import (
     toxicity,
 )
 from tablesync.llm.token_ids import Encoder, as_binary
+from tablesync.llm.words import word_hashes
 from tablesync.session import new_table_path
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -184,6 +185,19 @@ def test_only_near_duplicates_keep_what_they_share(spark):
     assert rows[7] == " ".join(texts[6][25:])
 
 
+def test_texts_without_spaces_are_read_by_character(spark):
+    assert [np.diff(word_hashes(pa.array([t]))[1])[0] for t in ("今天，天气好。", "«Да»\u00a0— нет", "ไทย ok", "né 3")] == [5, 2, 4, 2]
+    rng = random.Random(6)
+    first, second, shared = ("".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n)) for n in (120, 90, 30))
+    near = first[:60] + "变" + first[61:]
+    assert near_duplicates.drop_near_duplicates(table(spark, [first, near, second])).filter("doc_id > 0").count() == 2
+    benchmark = spark.createDataFrame([(7, shared)], "item_id long, text string")
+    docs = table(spark, [f"{first}。{shared}。{second}", f"{second[::-1]}。{shared}。「{first[::-1]}」"])
+    assert {r["doc_id"] for r in decontaminate.contaminated_passages(docs, benchmark).collect()} == {1, 2}
+    cut = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_runs(docs).collect()}
+    assert cut[2] == f"{second[::-1]}。「{first[::-1]}」"
+
+
 def test_masks_hit_every_stretch_with_three_changed_words(spark):
     item = prose(15)
     texts = []
