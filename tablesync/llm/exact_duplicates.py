@@ -49,7 +49,8 @@ def _split(docs: DataFrame, width: int, total: int, name: str) -> DataFrame:
         keyed = keyed.withColumn("spread", F.coalesce("_spread", F.lit(1))).drop("_spread")
     keyed = keyed.withColumn("deal", F.pmod(F.xxhash64("doc_id"), "spread"))
     dealt = parts.withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), F.col("spread") - 1))).drop("spread")
-    found = keyed.drop("spread").join(dealt, [*key, "deal"], "left")
+    # Parts grow with the documents, so both sides are shuffled at every size.
+    found = keyed.drop("spread").join(dealt.hint("merge"), [*key, "deal"], "left")
     going_on = F.col("next_part").isNotNull() & (F.octet_length("rest") > width)
     return materialize(
         found.select(
