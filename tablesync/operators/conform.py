@@ -238,6 +238,34 @@ def check_supported(contract: Contract) -> None:
         raise ValueError("unsupported declared types: " + ", ".join(bad))
 
 
+_KINDS = {
+    "number": T.NumericType, "text": T.StringType, "truth value": T.BooleanType, "bytes": T.BinaryType,
+    "date": T.DateType, "timestamp": (T.TimestampType, T.TimestampNTZType), "array": T.ArrayType,
+}
+
+
+def _kind(dtype: T.DataType) -> str:
+    return next((name for name, types in _KINDS.items() if isinstance(dtype, types)), dtype.simpleString())
+
+
+def check_source(contract: Contract, source: T.StructType) -> None:
+    """Refuse a source that lacks a declared column or holds another kind of values in it.
+
+    Only schemas are compared, so this comes before any row is read.  A wider type of the same
+    kind is fine here: rows whose values don't fit are refused one by one.
+    """
+    check_supported(contract)
+    held = {f.name: f.dataType for f in source.fields}
+    wrong = []
+    for spec in contract.columns:
+        if spec.name not in held:
+            wrong.append(f"{spec.name} is missing")
+        elif _kind(held[spec.name]) != _kind(spec.spark_type()):
+            wrong.append(f"{spec.name} is {held[spec.name].simpleString()}, not {spec.declared_type}")
+    if wrong:
+        raise ValueError("the source doesn't fit the declared columns: " + "; ".join(wrong))
+
+
 def _int_range(bits: int) -> tuple[int, int]:
     return -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
 
@@ -328,8 +356,10 @@ def with_reasons(df: DataFrame, contract: Contract, name: str = "reasons") -> Da
     return df.withColumn(name, reasons)
 
 
-def project_to_contract(df: DataFrame, contract: Contract, policy: str = "error") -> DataFrame:
-    """Select the contract's columns in order, each converted to its declared type.
+def project_to_contract(
+    df: DataFrame, contract: Contract, policy: str = "error", also: Sequence[str] = ()
+) -> DataFrame:
+    """Select the contract's columns in order, each converted to its declared type, then those of ``also``.
 
     Columns the source lacks become typed nulls (use :func:`fill_defaults`
     to compute them instead).
@@ -342,22 +372,22 @@ def project_to_contract(df: DataFrame, contract: Contract, policy: str = "error"
             cols.append(narrow(F.col(spec.name), target, policy).alias(spec.name))
         else:
             cols.append(F.lit(None).cast(target).alias(spec.name))
-    return df.select(*cols)
+    return df.select(*cols, *also)
 
 
 def split_by_contract(
-    df: DataFrame, contract: Contract, carry: Sequence[str] = ()
+    df: DataFrame, contract: Contract, carry: Sequence[str] = (), also: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Return (accepted rows in the target's types, rejected rows with reasons).
 
     ``carry`` names source columns kept on the rejected side besides the
-    contract's keys.  Both outputs come from one tagged projection, so each
+    contract's keys, ``also`` those kept on the accepted side.  Both outputs come from one tagged projection, so each
     source row is checked once.
     """
     check_supported(contract)
     tagged = with_reasons(df, contract, "_reasons")
     accepted = project_to_contract(
-        tagged.where(F.size("_reasons") == 0), contract, "error"
+        tagged.where(F.size("_reasons") == 0), contract, "error", also
     )
     keep = [k for k in contract.keys if k in df.columns] + [
         c for c in carry if c not in contract.keys

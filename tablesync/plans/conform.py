@@ -7,6 +7,8 @@ checks the contract first, then conforms, copies or loads rows in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,13 +18,13 @@ from tablesync.operators import merge
 from tablesync.operators.conform import (
     REPORT_SCHEMA,
     Contract,
-    check_supported,
+    check_source,
     contract_report,
     fill_defaults,
     narrow,
     split_by_contract,
 )
-from tablesync.plans.tables import ORDER_KEY, SOURCE_ORDERS_SCHEMA, read_table
+from tablesync.plans.tables import ORDER_KEY, read_table
 from tablesync.session import materialize, new_table_path
 from tablesync.sinks import tables as sinks
 from tablesync.sources.delimited import load_key_name_amount
@@ -31,10 +33,12 @@ from tablesync.sources.delimited import load_key_name_amount
 WRITE_BATCH_ROWS = 10_000
 WRITERS = 8
 
-_TARGET_COLS = (
-    "order_id, cust_name, f_amount, d_amount, de_amount, b_vip, priority_code, store_code, "
-    "qty, big_ref, d_create, t_create, dt_create, bin_photo, tags"
-)
+#: The target's declared columns, in order.
+TARGET_COLUMNS = [
+    "order_id", "cust_name", "f_amount", "d_amount", "de_amount", "b_vip", "priority_code", "store_code",
+    "qty", "big_ref", "d_create", "t_create", "dt_create", "bin_photo", "tags",
+]
+_TARGET_COLS = ", ".join(TARGET_COLUMNS)
 
 # Reference SQL (DuckDB) for the refusal reasons of each source row.
 _REASONS_SQL = """
@@ -165,12 +169,16 @@ def order_contract(spark: SparkSession, folder: str) -> Contract:
     return declared.with_storage(read_table(spark, folder, "tgt_orders").schema)
 
 
-def conform_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows in the target's types, rejected rows with reasons)."""
+def conform_split(spark: SparkSession, folder: str, also: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows in the target's types, rejected rows with reasons).
+
+    The source's own schema is checked first: a missing or incompatible column is refused by name.
+    ``also`` names further source columns to keep on accepted rows.
+    """
     contract = order_contract(spark, folder)
-    check_supported(contract)
-    src = read_table(spark, folder, "src_orders", SOURCE_ORDERS_SCHEMA)
-    return split_by_contract(src, contract)
+    src = read_table(spark, folder, "src_orders")
+    check_source(contract, src.schema)
+    return split_by_contract(src, contract, also=also)
 
 
 def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
