@@ -21,7 +21,9 @@ from tablesync.session import materialize
 
 #: Word places that each mask reads.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
-#: Least words of an overlap; a benchmark text of 5 to 12 words has to be there in full length.
+#: Benchmark texts of so few words are found word for word; of one or two words, only as a whole document.
+SHORT = (1, 2, 3, 4)
+#: Least words of an overlap; a benchmark text of fewer words has to be there in full length.
 OVERLAP_WORDS = 13
 #: Least share of equal words in an overlap.
 IDENTITY = 0.8
@@ -31,11 +33,16 @@ FILTER_BITS = 25
 SEEDS = "id long, place int, seed long"
 
 
-def _seeds(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place and hash of every masked run of words."""
-    found = []
-    for number, mask in enumerate(MASKS):
-        doc, place = spread(np.maximum(np.diff(first) - mask[-1], 0))
+def _seeds(words: np.ndarray, first: np.ndarray, whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place and hash of every masked run of words, and of the short runs.
+
+    These are whole texts only, for benchmark texts and for runs that many documents hold anyway.
+    """
+    size, found = np.diff(first), []
+    for number, mask in enumerate([*MASKS, *map(range, SHORT)]):
+        short = number >= len(MASKS)
+        runs = size == len(mask) if short and (whole or len(mask) < 3) else np.maximum(size - mask[-1], 0)
+        doc, place = spread(runs.astype(np.int64))
         at, total = first[doc] + place, np.full(len(doc), number + 1, dtype=np.uint64)
         for step in mask:
             total = mix(total) + words[at + step]
@@ -44,7 +51,7 @@ def _seeds(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _seed_table(batch: pa.RecordBatch, keep: np.ndarray | None = None) -> pa.RecordBatch:
-    doc, place, seed = _seeds(*word_hashes(batch.column("text")))
+    doc, place, seed = _seeds(*word_hashes(batch.column("text")), whole=keep is None)
     if keep is not None:
         slot = seed >> np.uint64(64 - FILTER_BITS)
         hit = (keep[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
@@ -95,8 +102,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The overlaps of documents with benchmark texts, one row for each pair and alignment.
 
     Columns: doc_id, item_id, doc_word and item_word (where the overlap starts), words,
-    equal_words.  Null texts, benchmark texts of under five words (too common to
-    prove anything) and rows without an id have no overlap.  Repeated rows count once.
+    equal_words.  Benchmark texts of three or four words are found word for word, those of one
+    or two only where a document holds nothing else.  Null texts, texts without words and rows
+    without an id have no overlap.  Repeated rows count once.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").dropna().distinct()

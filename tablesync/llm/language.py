@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.recurrent import Adam, BidirectionalGRU
-from tablesync.llm.words import slices, text_buffer
+from tablesync.llm.words import slices, text_buffer, unused
 
 UNKNOWN = "und"
+#: A text for which no language is as probable as this is in none of them.
+LEAST_SCORE = 0.3
 STRETCH = 64
 HIDDEN = 8
-#: The network learns from about this many different texts of each language, of each the first 1,000 characters.
-TRAINING_TEXTS = 1000
+#: The network learns from about this many different texts of each language, and of each from a stretch of
+#: so many characters, anywhere in it.
+TRAINING_TEXTS, TRAINING_CHARS = 1000, 1000
 TRAINING_STEPS = 500
 #: Stretches worked on at once, so that their states fit in the processor's cache.
 LANES = 2048
@@ -106,11 +109,14 @@ def draw_texts(labelled: DataFrame, limit: int) -> list[Row]:
     Texts are drawn by their hash, at a share that follows from how many different ones the
     language has.  Copies count once, and what reaches the driver doesn't grow with the rows.
     """
-    named = labelled.filter("lang IS NOT NULL").select("lang", F.substring("text", 1, 1000).alias("text"))
-    usable = named.filter(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text", F.lit(11)))
+    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = usable.select("lang", "text", F.xxhash64("text", F.lit(11)).alias("draw"))
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     drawn = usable.join(F.broadcast(sizes), "lang").filter(F.col("draw") / 2.0**64 + 0.5 <= limit / F.col("texts"))
-    return sorted(drawn.select("lang", "text").distinct().collect())
+    places = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("text", F.lit(13)), places) + 1).cast("int")
+    stretch = F.substring("text", start, F.lit(TRAINING_CHARS)).alias("text")
+    return sorted(drawn.select("lang", stretch).distinct().collect())
 
 
 def train(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageModel | None:
@@ -123,32 +129,37 @@ def train(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageModel | N
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` with ``lang_pred`` and ``score``, the probability of that language.
+def identify(
+    docs: DataFrame, model: LanguageModel | None, keep: list[str], names: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """The columns ``keep`` and, under ``names``, the language and its probability.
 
     A null text, a text without letters and any text without a model are ``und`` with score 0.
+    Of equally probable languages the first in the alphabet is given.  Every row is judged on
+    its own text, so repeated rows get equal answers; an empty table gives an empty table.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)  # a few kilobytes
     columns = [*dict.fromkeys(keep)]
+    text = unused("text_read", columns)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
-                texts = part.column("_text")
+            for part in slices(batch, text):
+                texts = part.column(text)
                 known = np.array([shared.value is not None and _has_letter(t) for t in texts.to_pylist()])
                 best, score = np.zeros(len(known), dtype=int), np.zeros(len(known))
                 if known.any():
                     found = shared.value.probabilities(*text_buffer(texts.filter(pa.array(known))))
                     best[known], score[known] = found.argmax(axis=1), found.max(axis=1)
-                names = [shared.value.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
+                langs = [shared.value.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in columns), pa.array(names, pa.string()), pa.array(score)],
-                    names=[*columns, "lang_pred", "score"],
+                    [*(part.column(c) for c in columns), pa.array(langs, pa.string()), pa.array(score)],
+                    names=[*columns, *names],
                 )
 
-    out = docs.select(columns).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return docs.select(*columns, F.col("text").alias("_text")).mapInArrow(label, out)
+    out = docs.select(columns).withColumns({names[0]: F.lit(""), names[1]: F.lit(0.0)}).schema
+    return docs.select(*columns, F.col("text").alias(text)).mapInArrow(label, out)
 
 
 def _has_letter(text: str | None) -> bool:
@@ -163,13 +174,15 @@ def held_out(parts: int, part: int, key: str = "doc_id") -> Column:
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """Keep the documents whose text is in a language that ``lang`` names somewhere; the columns stay.
 
-    If ``lang`` names none, every text with a letter stays.
+    Texts without a letter go, and those for which the network finds no language probable.  If
+    ``lang`` names none, every text with a letter stays.
     """
     model = train(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model, docs.columns)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    lang, score = unused("lang_pred", docs.columns), unused("score", docs.columns)
+    found = identify(docs, model, docs.columns, (lang, score))
+    return found.filter((F.col(lang) != UNKNOWN) & (F.col(score) >= LEAST_SCORE)).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

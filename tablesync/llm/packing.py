@@ -132,25 +132,25 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Da
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch, "text", ENCODED_BYTES):
-                ids, n = encode(part.column("text"), end_id)
-                doc, piece = spread(-(-n // size))
-                head = ((n - 1) % size + 1)[doc]
-                length = np.where(piece == 0, head, size)
-                start = np.where(piece == 0, 0, head + (piece - 1) * size)
-                order, copies = np.argsort(length, kind="stable"), np.bincount(length, minlength=size + 1)
-                nth = np.empty(len(length), dtype=np.int64)
-                nth[order] = seen[length[order]] + spread(copies)[1]
-                seen += copies
-                names = part.column("doc_id").take(pa.array(doc))
-                rows = (names, piece, start, length, as_binary(ids, length), np.full(len(doc), task), nth)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c).cast(t) for c, t in zip(rows, _PIECE_TYPES, strict=True)],
-                    names=[c.split()[0] for c in PIECES.split(", ")],
-                )
+        with encoder(tokenizer) as known:
+            for batch in batches:
+                for part in slices(batch, "text", ENCODED_BYTES):
+                    ids, n = known.encode(part.column("text"), end_id)
+                    doc, piece = spread(-(-n // size))
+                    head = ((n - 1) % size + 1)[doc]
+                    length = np.where(piece == 0, head, size)
+                    start = np.where(piece == 0, 0, head + (piece - 1) * size)
+                    order, copies = np.argsort(length, kind="stable"), np.bincount(length, minlength=size + 1)
+                    nth = np.empty(len(length), dtype=np.int64)
+                    nth[order] = seen[length[order]] + spread(copies)[1]
+                    seen += copies
+                    names = part.column("doc_id").take(pa.array(doc))
+                    rows = (names, piece, start, length, as_binary(ids, length), np.full(len(doc), task), nth)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c).cast(t) for c, t in zip(rows, _PIECE_TYPES, strict=True)],
+                        names=[c.split()[0] for c in PIECES.split(", ")],
+                    )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
 

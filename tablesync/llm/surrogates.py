@@ -10,15 +10,19 @@ replacement can't be traced back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.session import materialize
 
-FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|госпожа"
-MALE = r"Mr|Herr|Señor|Sr|Monsieur|господин"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}"
+FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Sra|Doña|Madame|Mme|Mlle|госпожа|κυρία|Κυρία"
+MALE = r"Mr|Herr|Señor|Sr|Don|Monsieur|господин|κύριος|Κύριος"
+TITLE = rf"{FEMALE}|{MALE}|Dr|Prof|Professor"
+_NAME_WORD = r"\p{Lu}[\p{L}\p{M}]*(?:['’-]?\p{L}[\p{L}\p{M}]*)+"
+NAME = rf"(?<!\p{{L}})(?:{TITLE})\.? {_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
+EMAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}_-]+(?:\.[\p{L}\p{N}_-]+)*\.\p{L}{2,}"
 CREDENTIAL = r"(?i:password|passwd|token|secret|api_?key) ?[=:] ?[\"']?[^\s\"',;]{4,}"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 HOST = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
@@ -30,8 +34,17 @@ NATIONAL_ID = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ENTITY = "|".join((NAME, EMAIL, CREDENTIAL, ACCESS_KEY, HOST, PHONE, NATIONAL_ID, ACCOUNT, CARD))
+#: Letters to draw from for each script: capitals, if it has them, and the others.
+SCRIPTS = {
+    "IsLatin": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+    "IsCyrillic": ("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "абвгдежзиклмнопрстуфхцчшэюя"),
+    "IsGreek": ("ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", "αβγδεζηθικλμνξοπρστυφχψω"),
+    "IsArabic": ("", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"),
+    "IsHebrew": ("", "אבגדהוזחטיכלמנסעפצקרשת"),
+    "IsHan": ("", "安白成大方高国海和建江金立林明平青山石文新永元中"),
+}
 #: A text without a match of this holds no entity; it is much faster to test.
-HINT = rf"[0-9@]|[=:]|{FEMALE}|{MALE}"
+HINT = rf"[0-9@]|[=:]|{TITLE}"
 
 
 def entities(text: Column) -> Column:
@@ -54,7 +67,7 @@ def kind(entity: Column) -> Column:
 
 def _fixed(entity: Column) -> Column:
     """The part in front that stays: a name's title, a credential's label, a key's prefix, a leading digit."""
-    kept = rf"^(?:(?:{FEMALE}|{MALE})\.? |(?i:password|passwd|token|secret|api_?key) ?[=:] ?[\"']?|AKIA|\+?\d(?=[\d ().-]{{9,}}$))"
+    kept = rf"^(?:(?:{TITLE})\.? |(?i:password|passwd|token|secret|api_?key) ?[=:] ?[\"']?|AKIA|\+?\d(?=[\d ().-]{{9,}}$))"
     return F.when(_is(entity, HOST) | _is(entity, EMAIL), F.lit("")).otherwise(F.regexp_extract(entity, kept, 0))
 
 
@@ -70,33 +83,50 @@ def identity(entity: Column) -> Column:
     )
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _drawn(alphabet: str, draw: Column) -> Column:
     return F.substring(F.lit(alphabet), F.pmod(draw, F.lit(len(alphabet))).cast("int") + 1, F.lit(1))
 
 
+def _longer(size: int, attempt: Column, every: int) -> Column:
+    """``size``, and one more for each so many attempts: where all short surrogates are taken, longer ones are free."""
+    return (F.lit(size) + F.floor(attempt / every)).cast("int")
+
+
 def _same_class(body: Column, seed: Column) -> Column:
     """Replace every letter and digit by one of its class; separators stay and don't count."""
 
-    def replaced(i: Column) -> Column:
-        letter = F.substring(body, i, F.lit(1))
-        place = F.length(F.regexp_replace(F.substring(body, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
-        draw = F.xxhash64(seed, place)
+    def replaced(letter: Column, i: Column) -> Column:
+        place = F.length(F.regexp_replace(F.substring(body, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
+        return _bound(F.xxhash64(seed, place), lambda draw: of_class(letter, draw))
+
+    def of_class(letter: Column, draw: Column) -> Column:
         return (
             F.when(letter.rlike("[0-9]"), _drawn("0123456789", draw))
-            .when(letter.rlike(r"[\p{Lu}&&\p{IsCyrillic}]"), _drawn("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", draw))
-            .when(letter.rlike(r"\p{IsCyrillic}"), _drawn("абвгдежзиклмнопрстуфхцчшэюя", draw))
-            .when(letter.rlike(r"\p{Lu}"), _drawn("ABCDEFGHIJKLMNOPQRSTUVWXYZ", draw))
-            .when(letter.rlike(r"\p{L}"), _drawn("abcdefghijklmnopqrstuvwxyz", draw))
-            .otherwise(letter)
+            .when(letter.rlike(r"[^\p{L}]"), letter)
+            .otherwise(F.coalesce(*of_script(letter, draw), _drawn(SCRIPTS["IsLatin"][1], draw)))
         )
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(body), F.lit(1))), replaced), "")
+    def of_script(letter: Column, draw: Column) -> list[Column]:
+        return [
+            F.when(letter.rlike(rf"[{case}&&\p{{{script}}}]"), _drawn(alphabet, draw))
+            for script, alphabets in SCRIPTS.items()
+            for case, alphabet in zip((r"\p{Lu}", r"\P{Lu}"), alphabets, strict=True)
+            if alphabet
+        ]
+
+    return F.array_join(F.transform(F.split(body, ""), replaced), "")
 
 
 def _person(entity: Column, key: str, attempt: Column) -> Column:
-    """New names of open syllables; a given name ends as the title's gender has it, a surname keeps its own."""
-    female = entity.rlike(rf"^(?:{FEMALE})\b")
-    cyrillic = entity.rlike(r"\p{IsCyrillic}")
+    """New names of open syllables; they end as the title's gender has it, without one as the given name suggests."""
+    either = ~entity.rlike(rf"^(?:{MALE})(?!\p{{L}})") & entity.rlike(r"^\S+ \p{L}+[aаαά] ")
+    female = entity.rlike(rf"^(?:{FEMALE})(?!\p{{L}})") | either
+    cyrillic, greek = entity.rlike(r"\p{IsCyrillic}"), entity.rlike(r"\p{IsGreek}")
     names = F.split(F.regexp_replace(entity, r"^\S+ ", ""), " ")
 
     def renamed(name: Column, i: Column) -> Column:
@@ -106,7 +136,7 @@ def _person(entity: Column, key: str, attempt: Column) -> Column:
             def one(k: Column) -> Column:
                 return F.concat(_drawn(consonants, F.xxhash64(seed, k)), _drawn(vowels, F.xxhash64(seed, -k)))
 
-            return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), one), "")
+            return F.array_join(F.transform(F.sequence(F.lit(1), _longer(4, attempt, 4)), one), "")
 
         given = (i == 0) & (F.size(names) > 1)
         latin = F.concat(
@@ -118,47 +148,73 @@ def _person(entity: Column, key: str, attempt: Column) -> Column:
                 F.when(female, F.lit("ва")).otherwise(F.lit("в"))
             ),
         )
-        return F.initcap(F.when(cyrillic, russian).otherwise(latin))
+        hellenic = F.concat(syllables("βγδκλμνπρστφ", "αεηιου"), F.when(female, F.lit("να")).otherwise(F.lit("νης")))
+        return F.initcap(F.when(cyrillic, russian).when(greek, hellenic).otherwise(latin))
 
     return F.array_join(F.transform(names, renamed), " ")
 
 
 def _check_digit(number: Column) -> Column:
-    """The last digit that makes a card number valid."""
-    digits = F.reverse(F.regexp_replace(number, r"\D", ""))
-    doubled = F.transform(
-        F.sequence(F.lit(2), F.length(digits)),
-        lambda i: F.substring(digits, i, F.lit(1)).cast("int") * F.when(i % 2 == 0, F.lit(2)).otherwise(F.lit(1)),
-    )
+    """The digit that makes a card number valid when it follows ``number``."""
+    digits = F.filter(F.reverse(F.split(F.regexp_replace(number, r"\D", ""), "")), lambda x: x != "")
+    doubled = F.transform(digits, lambda x, i: x.cast("int") * F.when(i % 2 == 0, F.lit(2)).otherwise(F.lit(1)))
     total = F.aggregate(doubled, F.lit(0), lambda n, x: n + F.when(x > 9, x - 9).otherwise(x))
     return ((10 - total % 10) % 10).cast("string")
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of an entity; another ``attempt`` gives another one."""
-    seed = F.xxhash64(F.lit(key), identity(entity), attempt)
-    fixed = _fixed(entity)
-    body = F.substring(entity, F.length(fixed) + 1, F.length(entity))
-    same = _same_class(body, seed)
+
+    def of_number(attempt: Column) -> Column:
+        fixed = _fixed(entity)
+        known = F.struct(
+            fixed.alias("fixed"),
+            F.substring(entity, F.length(fixed) + 1, F.length(entity)).alias("body"),
+            F.xxhash64(F.lit(key), identity(entity), attempt).alias("seed"),
+            kind(entity).alias("kind"),
+        )
+        return _bound(known, lambda k: _replacement(entity, key, attempt, k["fixed"], k["body"], k["seed"], k["kind"]))
+
+    return _bound(attempt, of_number)
+
+
+def _replacement(
+    entity: Column, key: str, attempt: Column, fixed: Column, body: Column, seed: Column, kind_: Column
+) -> Column:
+    secret = kind_ == "credential"
+    # A secret of signs only has nothing to draw anew, so letters take their place.
+    drawn = F.when(secret & ~body.rlike(r"[\p{L}\p{N}]"), F.repeat(F.lit("x"), F.length(body))).otherwise(body)
+    more = F.when(secret, attempt).otherwise(_longer(0, attempt, 8))
+    number = F.concat(fixed, _same_class(F.concat(drawn, F.repeat(F.lit("0"), more.cast("int"))), seed))
     octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string"))
-    user = F.substring_index(entity, "@", 1)
-    mail = F.concat(
-        _same_class(user, seed),
-        F.lit("@"),
-        _same_class(F.lit("abcdef"), F.xxhash64(F.lit(key), F.lower(F.substring_index(entity, "@", -1)))),
-        F.lit(".example"),
-    )
-    number = F.concat(fixed, same)
-    card = F.concat(F.substring(number, F.lit(1), F.length(number) - 1), _check_digit(number))
+    user = F.concat(F.substring_index(entity, "@", 1), F.repeat(F.lit("0"), attempt.cast("int")))
+    place = _same_class(F.lit("abcdef"), F.xxhash64(F.lit(key), F.lower(F.substring_index(entity, "@", -1))))
+    card = F.substring(number, F.lit(1), F.length(number) - 1)
     return (
-        F.when(_is(entity, EMAIL), mail)
-        .when(_is(entity, NAME), F.concat(fixed, _person(entity, key, attempt)))
-        .when(_is(entity, HOST), F.array_join(octets, "."))
-        .when(_is(entity, CARD) & ~_is(entity, PHONE), card)
+        F.when(kind_ == "email", F.concat(_same_class(user, seed), F.lit("@"), place, F.lit(".example")))
+        .when(kind_ == "name", F.concat(fixed, _person(entity, key, attempt)))
+        .when(kind_ == "host", F.array_join(octets, "."))
+        .when(kind_ == "card", F.concat(card, _check_digit(card)))
         .otherwise(number)
     )
 
 
+def _mentions(gap: Column, found: Column, made: Column) -> Column:
+    """Text between entities, where the names found in the document are replaced without their title too."""
+
+    def words(entity: Column) -> Column:
+        return F.split(F.regexp_replace(entity, rf"^(?:{TITLE})\.? ", ""), " ")
+
+    pairs = F.zip_with(found, made, lambda old, new: F.when(_is(old, NAME), F.arrays_zip(words(old), words(new))))
+    pairs = F.flatten(F.array_compact(pairs))
+
+    def without(text: Column, pair: Column) -> Column:
+        word = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), pair["0"], F.lit(r"\E(?![\p{L}\p{N}])"))
+        return F.regexp_replace(text, word, pair["1"])
+
+    return F.when(F.exists(found, lambda x: _is(x, NAME)), F.aggregate(pairs, gap, without)).otherwise(gap)
+
+
 def collisions(found: DataFrame, key: str) -> DataFrame:
     """Entities whose first surrogate is taken: identity and the attempt that gives a free one.
 
@@ -169,7 +225,8 @@ def collisions(found: DataFrame, key: str) -> DataFrame:
     known = materialize(known.groupBy("identity").agg(F.min("entity").alias("entity")), "entities")
     waiting, settled, attempt = known, None, 0
     while True:
-        drawn = waiting.withColumn("made", identity(surrogate(F.col("entity"), key, F.lit(attempt))))
+        drawn = waiting.withColumn("new", surrogate(F.col("entity"), key, F.lit(attempt)))
+        drawn = drawn.select("identity", identity(F.col("new")).alias("made"))
         first = drawn.groupBy("made").agg(F.min("identity").alias("identity"))
         free = first.join(known.select(F.col("identity").alias("made")), "made", "left_anti")
         if settled is not None:
@@ -203,11 +260,11 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     def replaced(entity: Column) -> Column:
         return surrogate(entity, key, F.coalesce(F.try_element_at("_attempts", identity(entity)), F.lit(0)))
 
-    made = F.transform("_found", replaced)
-    gaps = F.split("text", ENTITY, -1)
-    text = F.array_join(F.zip_with(gaps, made, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    marked = marked.withColumn("_made", F.transform("_found", replaced))
+    gaps = F.transform(F.split("text", ENTITY, -1), lambda gap: _mentions(gap, F.col("_found"), F.col("_made")))
+    text = F.array_join(F.zip_with(gaps, F.col("_made"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     out = marked.withColumn("entity_kinds", F.transform("_found", kind))
-    return out.withColumn("text", F.when(F.size("_found") > 0, text).otherwise(F.col("text"))).drop("_found", "_attempts")
+    return out.withColumn("text", F.when(F.size("_found") > 0, text).otherwise(F.col("text"))).drop("_found", "_made", "_attempts")
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:

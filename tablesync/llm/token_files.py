@@ -119,11 +119,11 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> D
     """doc_id and ids (little-endian unsigned 32-bit) of every text, ``end_id`` last; null is empty."""
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        for batch in batches:
-            for part in slices(batch, "text", ENCODED_BYTES):
-                raw = as_binary(*encode(part.column("text"), end_id))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), raw], names=["doc_id", "ids"])
+        with encoder(tokenizer) as known:
+            for batch in batches:
+                for part in slices(batch, "text", ENCODED_BYTES):
+                    raw = as_binary(*known.encode(part.column("text"), end_id))
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), raw], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ids, "doc_id long, ids binary")
 
@@ -190,7 +190,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 )
 
     coded = encoded.mapInArrow(blocks, "doc_id long, file int, n_tokens long, checkpoints binary, payload binary")
-    coded.repartition(files, "file").sortWithinPartitions("file", "doc_id").write.parquet(f"{path}/blocks")
+    coded.repartitionById(files, "file").sortWithinPartitions("doc_id").write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

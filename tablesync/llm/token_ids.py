@@ -12,18 +12,20 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 
 from tablesync.llm.words import spread, text_buffer
 
-#: Chunks remembered per Python worker before the memory is emptied (about 150 bytes each).
-REMEMBERED = 1_500_000
+#: Chunks remembered before the memory is emptied (about 350 bytes each).
+REMEMBERED = 200_000
 #: Longer chunks hardly come again and aren't remembered.
 LONGEST_REMEMBERED = 64
 #: Text bytes to encode at once; each distinct chunk among them is looked up once.
-ENCODED_BYTES = 6_000_000
+ENCODED_BYTES = 3_000_000
 
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 _CLASS = np.full(256, _OTHER, dtype=np.uint8)
@@ -136,8 +138,16 @@ def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
 _OPEN: dict[str, Encoder] = {}
 
 
-def encoder(spec: str) -> Encoder:
-    """The worker's encoder for a tokenizer's JSON text; kept between tasks."""
+@contextmanager
+def encoder(spec: str) -> Iterator[Encoder]:
+    """The worker's encoder for a tokenizer's JSON text.
+
+    The tokenizer is kept between tasks; the chunks remembered go when the task ends, so that an
+    idle worker leaves its memory to others.
+    """
     if spec not in _OPEN:
         _OPEN[spec] = Encoder(spec)
-    return _OPEN[spec]
+    try:
+        yield _OPEN[spec]
+    finally:
+        _OPEN[spec].clear()

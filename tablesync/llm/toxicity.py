@@ -1,7 +1,8 @@
 """Score whole texts for toxicity with a recurrent network that reads words and their characters.
 
-Each word enters as evidence values: how much more often than usual the word, and the
-groups of characters it begins with, occur in toxic training texts.  A bidirectional
+Each word enters as evidence values: how much more often than usual the word, and each
+short run of characters in it, occur in toxic training texts.  A word that was altered to
+hide it still has most of its characters.  A bidirectional
 recurrent layer reads these in overlapping windows, attention pools its states into a
 window's probability, and a document scores as its most toxic window.
 """
@@ -9,27 +10,28 @@ window's probability, and a document scores as its most toxic window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.language import held_out
 from tablesync.llm.recurrent import Adam, BidirectionalGRU, logistic
-from tablesync.llm.words import mix, slices, span_hashes, spread, word_spans
+from tablesync.llm.words import mix, slices, span_hashes, spread, unused, word_spans
 
 HIDDEN = 8
 #: Words in a window, and from one window's start to the next.
 WINDOW, STRIDE = 32, 16
-#: Leading bytes that are read as evidence beside the whole word.
-BEGINNINGS = (4, 5, 6)
-INPUTS = 1 + len(BEGINNINGS)
-TABLE_BITS = 17
-#: Labelled documents to learn from at most, and the longest of them in characters.
+#: Evidence for each word: its own, and the mean and the greatest of its character runs.
+INPUTS = 3
+RUN_BYTES = 4
+TABLE_BITS = 20
+#: Labelled documents to learn from at most; no more are taken once they have so many characters together.
 TRAINING_DOCUMENTS = 5000
-TRAINING_CHARS = 20_000
+TRAINING_CHARS = 50_000_000
 #: Evidence from few documents is drawn towards none, as if this many more had been seen.
 DOUBT = 4.0
 #: Windows worked on at once, so that their states fit in the processor's cache.
@@ -37,12 +39,30 @@ LANES = 1024
 THRESHOLD = 0.3
 
 
-def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Table places of every word and of its beginnings (inputs, words), and each text's first word."""
+@dataclass
+class Features:
+    """Table places of all words of some texts and of their character runs.
+
+    ``first_run`` has each word's first run, ``first`` each text's first word (both n + 1).
+    """
+
+    words: np.ndarray
+    runs: np.ndarray
+    first_run: np.ndarray
+    first: np.ndarray
+
+
+def word_features(texts: pa.Array) -> Features:
+    """Read the words; a run of RUN_BYTES bytes begins at each byte of a word and is cut at the word's end."""
     data, starts, ends, first = word_spans(pc.utf8_lower(texts))
-    parts = [span_hashes(data, starts, ends)]
-    parts += [span_hashes(data, starts, np.minimum(starts + n, ends)) for n in BEGINNINGS]
-    return np.stack([(mix(p) >> np.uint64(64 - TABLE_BITS)).astype(np.int32) for p in parts]), first
+    words = (mix(span_hashes(data, starts, ends)) >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
+    word, place = spread(ends - starts)
+    at, left = starts[word] + place, (ends - starts)[word] - place
+    run = np.zeros(len(at), dtype=np.uint64)
+    for k in range(RUN_BYTES):
+        run |= np.where(left > k, data[at + k], 0).astype(np.uint64) << np.uint64(8 * k)
+    runs = (run * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
+    return Features(words, runs, np.concatenate([[0], np.cumsum(ends - starts)]), first)
 
 
 def window_words(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,19 +76,27 @@ def window_words(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(word < first[doc + 1][:, None], word, first[-1]), doc
 
 
-def evidence(places: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each table place, the shift in log-odds of toxicity among documents that hold it."""
-    share = (toxic.sum() + 1) / (len(toxic) + 2)
-    doc = np.repeat(np.arange(len(toxic), dtype=np.int64), np.diff(first))
-    out = np.zeros((INPUTS, 1 << TABLE_BITS), dtype=np.float32)
-    for k in range(INPUTS):
-        held = np.unique(doc << TABLE_BITS | places[k])
-        place, owner = held & ((1 << TABLE_BITS) - 1), held >> TABLE_BITS
-        n = np.bincount(place, minlength=1 << TABLE_BITS)
-        bad = np.bincount(place, toxic[owner], minlength=1 << TABLE_BITS)
-        p = (bad + DOUBT * share) / (n + DOUBT)
-        out[k] = np.log(p / (1 - p)) - np.log(share / (1 - share))
-    return out / 2
+def evidence(places: np.ndarray, doc: np.ndarray, toxic: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each table place, the shift in log-odds of toxicity among the ``chosen`` documents that hold it."""
+    share = (toxic[chosen].sum() + 1) / (chosen.sum() + 2)
+    use = chosen[doc]
+    held = np.unique(doc[use] << TABLE_BITS | places[use])
+    place, owner = held & ((1 << TABLE_BITS) - 1), held >> TABLE_BITS
+    n = np.bincount(place, minlength=1 << TABLE_BITS)
+    bad = np.bincount(place, toxic[owner], minlength=1 << TABLE_BITS)
+    p = (bad + DOUBT * share) / (n + DOUBT)
+    return ((np.log(p / (1 - p)) - np.log(share / (1 - share))) / 2).astype(np.float32)
+
+
+def word_values(tables: np.ndarray, found: Features) -> np.ndarray:
+    """The evidence of every word as (inputs, words), and zeros for the place after the last."""
+    values = np.zeros((INPUTS, len(found.words) + 1), dtype=np.float32)
+    if len(found.words):
+        values[0, :-1] = tables[0][found.words]
+        runs, start = tables[1][found.runs], found.first_run[:-1]
+        values[1, :-1] = np.add.reduceat(runs, start) / np.diff(found.first_run)
+        values[2, :-1] = np.maximum.reduceat(runs, start)
+    return values
 
 
 class ToxicityModel:
@@ -77,7 +105,8 @@ class ToxicityModel:
     def __init__(self, seed: int = 3):
         rng = np.random.default_rng(seed)
         self.layer = BidirectionalGRU(HIDDEN, rng)
-        self.table = np.zeros((INPUTS, 1 << TABLE_BITS), dtype=np.float32)
+        #: For words, then for character runs.
+        self.tables = np.zeros((2, 1 << TABLE_BITS), dtype=np.float32)
         self.inputs = (0.5 * rng.standard_normal((2, 3 * HIDDEN, INPUTS))).astype(np.float32)
         self.attention = np.zeros(2 * HIDDEN, dtype=np.float32)
         self.out = (0.3 * rng.standard_normal(2 * HIDDEN)).astype(np.float32)
@@ -119,18 +148,20 @@ class ToxicityModel:
         so that words seen once don't look like proof.
         """
         rng = np.random.default_rng(seed)
-        places, first = word_features(pa.array(texts, pa.string()))
+        found = word_features(pa.array(texts, pa.string()))
         half = rng.permutation(len(texts)) % 2
-        words, doc = window_words(first)
-        word_half = np.repeat(half, np.diff(first))
-        values = np.zeros((INPUTS, places.shape[1] + 1), dtype=np.float32)
+        words, doc = window_words(found.first)
+        word_doc = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(found.first))
+        run_doc = np.repeat(word_doc, np.diff(found.first_run))
+
+        def tables(chosen: np.ndarray) -> np.ndarray:
+            return np.stack([evidence(found.words, word_doc, toxic, chosen), evidence(found.runs, run_doc, toxic, chosen)])
+
+        values = np.zeros((INPUTS, len(found.words) + 1), dtype=np.float32)
         for side in (0, 1):
-            others = np.flatnonzero(half != side)
-            sizes = np.concatenate([[0], np.cumsum(np.diff(first)[others])])
-            table = evidence(places[:, word_half != side], sizes, toxic[others])
-            mine = np.flatnonzero(word_half == side)
-            values[:, mine] = np.take_along_axis(table, places[:, mine], axis=1)
-        self.table = evidence(places, first, toxic)
+            mine = np.flatnonzero(half[word_doc] == side)
+            values[:, mine] = word_values(tables(half != side), found)[:, mine]
+        self.tables = tables(np.ones(len(texts), dtype=bool))
 
         parameters = [self.layer.weights, self.inputs, self.attention, self.out, self.bias]
         optimiser = Adam(parameters, 0.01)
@@ -152,14 +183,13 @@ class ToxicityModel:
         return np.concatenate(parts) if parts else np.zeros(0, dtype=np.float32)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The highest window probability of each text."""
-        places, first = word_features(texts)
-        values = np.zeros((INPUTS, places.shape[1] + 1), dtype=np.float32)
-        for k in range(INPUTS):
-            np.take(self.table[k], places[k], out=values[k, :-1], mode="clip")
-        words, doc = window_words(first)
+        """The highest window probability of each text; 0 for a text without words."""
+        found = word_features(texts)
+        values = word_values(self.tables, found)
+        words, doc = window_words(found.first)
         best = np.zeros(len(texts), dtype=np.float64)
         np.maximum.at(best, doc, self._all(values, words))
+        best[np.diff(found.first) == 0] = 0
         return best
 
 
@@ -169,13 +199,16 @@ def _batch(values: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def train(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit a model on at most ``limit`` rows with ``text`` and ``toxic`` (0 or 1).
+    """Fit a model on at most ``limit`` rows with ``text`` and ``toxic`` (0 or 1), whole texts of any length.
 
     Without any such row the model gives every text the same low score.
     """
-    usable = labelled.filter(f"toxic IS NOT NULL AND length(text) BETWEEN 1 AND {TRAINING_CHARS}")
+    usable = labelled.filter("toxic IS NOT NULL AND text <> ''")
     drawn = usable.select("text", (F.col("toxic") == 1).alias("toxic"), F.xxhash64("text", F.lit(7)).alias("draw"))
-    rows = drawn.orderBy("draw").limit(limit).collect()
+    # The window sees no more than ``limit`` rows.
+    earlier = Window.orderBy("draw", "text", "toxic").rowsBetween(Window.unboundedPreceding, -1)
+    drawn = drawn.orderBy("draw").limit(limit).withColumn("before", F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0)))
+    rows = drawn.filter(F.col("before") < TRAINING_CHARS).collect()
     model = ToxicityModel()
     if rows:
         model.fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows]))
@@ -183,18 +216,23 @@ def train(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` with ``score``, 0 to 1.  A null text is read as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 2 MB of tables
+    """The columns ``keep`` with ``score``, 0 to 1.
+
+    A null text is read as empty.  Every row is scored on its own text, so equal texts score
+    alike and repeated rows stay; an empty table gives an empty table.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB of tables
     columns = [*dict.fromkeys(keep)]
+    text = unused("text_read", columns)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
-                found = pa.array(shared.value.scores(part.column("_text")))
+            for part in slices(batch, text):
+                found = pa.array(shared.value.scores(part.column(text)))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), found], names=[*columns, "score"])
 
     schema = docs.select(columns).withColumn("score", F.lit(0.0)).schema
-    return docs.select(*columns, F.col("text").alias("_text")).mapInArrow(score, schema)
+    return docs.select(*columns, F.col("text").alias(text)).mapInArrow(score, schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,13 @@ _ROLE[[c for c in range(128, 0x20000) if unicodedata.category(chr(c))[0] in "PZ"
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
 
+def unused(name: str, taken: list[str]) -> str:
+    """``name``, led by as many underscores as it takes to differ from all ``taken`` names."""
+    while name.lower() in map(str.lower, taken):
+        name = f"_{name}"
+    return name
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every input bit moves every output bit."""
     x = x ^ (x >> np.uint64(32))

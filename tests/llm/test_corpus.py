@@ -235,6 +235,29 @@ def test_entities_get_consistent_surrogates_of_their_format(spark):
     assert surrogates.replace_entities(odd(spark), "key").count() == 8
 
 
+def test_names_and_secrets_of_all_forms_are_replaced(spark):
+    # All of these people, addresses and passwords are made up for this test.
+    texts = [
+        "Dr Anna Weber met Mrs O'Brien. Weber left; the weber stayed.", "Mr John Smith came. Later Smith said that John Smithson knew.",
+        "write to jörg@mail.com", "Η κυρία Μαρία Παππά ήρθε", "password: ********", "password: ////",
+        *(f"{letter}@mail.com" for letter in "abcdefghijklmnopqrstuvwxyz"),
+    ]
+    rows = {r["doc_id"]: r["text"] for r in surrogates.replace_entities(table(spark, texts), "key").filter("doc_id > 0").collect()}
+    assert not re.search("Anna|Weber|Brien", rows[1]) and "the weber stayed" in rows[1]
+    said = re.fullmatch(r"Mr (\w+) (\w+) came\. Later (\w+) said that (\w+) Smithson knew\.", rows[2])
+    assert said[1] == said[4] != "John" and said[2] == said[3] != "Smith"
+    assert re.fullmatch(r"write to \w{4}@\w+\.example", rows[3]) and "jörg" not in rows[3]
+    assert re.fullmatch(r"Η κυρία [Α-Ωα-ω]+ [Α-Ωα-ω]+ ήρθε", rows[4]) and "Παππά" not in rows[4]
+    new = [rows[k] for k in range(5, len(texts) + 1)]
+    assert len(set(new)) == len(new) and not set(new) & set(texts)
+
+
+def test_secrets_get_longer_where_all_short_ones_are_taken(spark):
+    found = spark.range(10_000).select(F.format_string("pin secret=%04d", "id").alias("text"), F.col("id").alias("doc_id"))
+    rows = [r["text"] for r in surrogates.replace_entities(found, "key").collect()]
+    assert len(set(rows)) == 10_000 and min(map(len, rows)) == len("pin secret=12345")
+
+
 def test_language_is_learned_from_labelled_texts(spark):
     rows = [(k, " ".join(RNG.choices(w, k=30)), lang, "a") for lang, w in (("aa", ["kaja", "ala"]), ("zz", ["zoro", "ümü"])) for k in range(60)]
     model = language.train(spark.createDataFrame(rows, SCHEMA))
@@ -261,7 +284,51 @@ def test_toxic_words_are_found_in_long_texts():
     model = toxicity.ToxicityModel()
     model.fit(texts, toxic)
     low, high, empty = model.scores(pa.array([prose(500), prose(500) + " scumbag " + prose(300), None]))
-    assert low < 0.3 < high and 0 <= empty < 0.3
+    assert low < 0.3 < high and empty == 0
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    same = "0123 " * 240
+    rows = [(k, same + " ".join(RNG.choices(w, k=300)), lang, "a") for lang, w in (("aa", ["kaja", "ala"]), ("zz", ["zoro", "ümü"])) for k in range(60)]
+    model = language.train(spark.createDataFrame(rows, SCHEMA))
+    found = language.identify(table(spark, ["ala kaja ala", "zoro ümü"]), model, ["doc_id"]).filter("doc_id > 0").orderBy("doc_id")
+    assert [r["lang_pred"] for r in found.collect()] == ["aa", "zz"]
+
+
+def test_long_and_altered_toxic_texts_are_learned_and_found(spark):
+    rows = [(f"{prose(6000)} {'scumbag' if k % 3 == 0 else 'friend'} {prose(10)}", int(k % 3 == 0)) for k in range(60)]
+    assert min(len(text) for text, _ in rows) > 30_000
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    clean, plain, altered = model.scores(pa.array([prose(40), f"{prose(20)} scumbag {prose(20)}", f"{prose(20)} zcumbag {prose(20)}"]))
+    assert clean < 0.3 < plain and clean < altered
+
+
+def test_short_benchmark_texts_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Rare words, here"), (2, "common"), (3, "four words are enough")], "item_id long, text string")
+    texts = ["some rare words here and there", "a common word", "Common!", "four words were enough", "four words are enough", "rare words"]
+    found = decontaminate.contaminated_passages(table(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (3, 2), (5, 3)}
+
+
+def test_token_files_lie_in_document_order(spark):
+    path = new_table_path(spark, "tokens")
+    token_files.write_token_files(table(spark, [prose(5) for _ in range(200)]), path, packing.tokenizer_text("word_bpe_49k.json"))
+    names = sorted(n for n in os.listdir(f"{path}/blocks") if n.endswith(".parquet"))
+    ids = [r["doc_id"] or 0 for n in names for r in spark.read.parquet(f"{path}/blocks/{n}").collect()]
+    assert len(names) > 4 and ids == sorted(ids) and len(ids) == 201
+
+
+def test_stages_accept_columns_named_like_their_own(spark):
+    import corpus_pipeline
+
+    names = ["lang_pred", "score", "text_read", "class_id", "node", "band", "size", "item_id", "words", "ids", "length", "removed_runs", "_n", "part"]
+    folder = new_table_path(spark, "benchmark")
+    spark.createDataFrame([(1, prose(20))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = odd(spark).withColumns({n: F.lit(7) for n in names})
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, folder)
+        assert name == "training_sequences" or out.columns == docs.columns
+        assert out.count() > 0 and stage(spark, docs.limit(0), folder).count() == 0
 
 
 def test_text_left_in_any_script_stays(spark):
