@@ -129,10 +129,23 @@ def train(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageModel | N
     return model
 
 
-def identify(
-    docs: DataFrame, model: LanguageModel | None, keep: list[str], names: tuple[str, str] = ("lang_pred", "score")
-) -> DataFrame:
-    """The columns ``keep`` and, under ``names``, the language and its probability.
+def name_languages(model: LanguageModel | None, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The language of each text and its probability."""
+    langs, scores = [], [np.zeros(0)]
+    for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+        some = part.column("text")
+        known = np.array([model is not None and _has_letter(t) for t in some.to_pylist()])
+        best, score = np.zeros(len(known), dtype=int), np.zeros(len(known))
+        if known.any():
+            found = model.probabilities(*text_buffer(some.filter(pa.array(known))))
+            best[known], score[known] = found.argmax(axis=1), found.max(axis=1)
+        langs += [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
+        scores.append(score)
+    return langs, np.concatenate(scores)
+
+
+def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` with ``lang_pred`` and ``score``, the probability of that language.
 
     A null text, a text without letters and any text without a model are ``und`` with score 0.
     Of equally probable languages the first in the alphabet is given.  Every row is judged on
@@ -145,20 +158,13 @@ def identify(
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
-                texts = part.column(text)
-                known = np.array([shared.value is not None and _has_letter(t) for t in texts.to_pylist()])
-                best, score = np.zeros(len(known), dtype=int), np.zeros(len(known))
-                if known.any():
-                    found = shared.value.probabilities(*text_buffer(texts.filter(pa.array(known))))
-                    best[known], score[known] = found.argmax(axis=1), found.max(axis=1)
-                langs = [shared.value.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in columns), pa.array(langs, pa.string()), pa.array(score)],
-                    names=[*columns, *names],
-                )
-
-    out = docs.select(columns).withColumns({names[0]: F.lit(""), names[1]: F.lit(0.0)}).schema
+            langs, scores = name_languages(shared.value, batch.column(text))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in columns), pa.array(langs, pa.string()), pa.array(scores)],
+                names=[*columns, "lang_pred", "score"],
+            )
+
+    out = docs.select(columns).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     return docs.select(*columns, F.col("text").alias(text)).mapInArrow(label, out)
 
 
@@ -180,9 +186,15 @@ def drop_unidentified(docs: DataFrame) -> DataFrame:
     model = train(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    lang, score = unused("lang_pred", docs.columns), unused("score", docs.columns)
-    found = identify(docs, model, docs.columns, (lang, score))
-    return found.filter((F.col(lang) != UNKNOWN) & (F.col(score) >= LEAST_SCORE)).select(docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # a few kilobytes
+
+    # Only texts go to the Python workers, and only the answers come back.
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array) -> pa.Array:
+        langs, scores = name_languages(shared.value, texts)
+        return pa.array((np.array(langs) != UNKNOWN) & (scores >= LEAST_SCORE))
+
+    return docs.filter(identified("text"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
