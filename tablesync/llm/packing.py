@@ -26,6 +26,8 @@ from tablesync.llm.words import slices, spread
 from tablesync.session import materialize
 
 SEQUENCE_TOKENS = 1024
+#: Chunks of text remembered within a task; packing leaves memory to the sorting around it.
+REMEMBERED = 200_000
 END_ID = 2
 
 PIECES = (
@@ -133,9 +135,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Da
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
-        with encoder(tokenizer) as known:
+        with encoder(tokenizer, REMEMBERED, keep=False) as known:
             for batch in batches:
-                for part in slices(batch, "text", ENCODED_BYTES):
+                for part in slices(batch, "text", ENCODED_BYTES // 2):
                     ids, n = known.encode(part.column("text"), end_id)
                     doc, piece = spread(-(-n // size))
                     head = ((n - 1) % size + 1)[doc]

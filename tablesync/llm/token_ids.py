@@ -21,11 +21,11 @@ import pyarrow as pa
 from tablesync.llm.words import spread, text_buffer
 
 #: Chunks remembered before the memory is emptied (about 350 bytes each).
-REMEMBERED = 200_000
+REMEMBERED = 1_500_000
 #: Longer chunks hardly come again and aren't remembered.
 LONGEST_REMEMBERED = 64
 #: Text bytes to encode at once; each distinct chunk among them is looked up once.
-ENCODED_BYTES = 3_000_000
+ENCODED_BYTES = 6_000_000
 
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 _CLASS = np.full(256, _OTHER, dtype=np.uint8)
@@ -90,6 +90,7 @@ class Encoder(dict):
         self.drops_space = bool(json.loads(spec)["model"].get("end_of_word_suffix"))
         self.lowers = '"Lowercase"' in spec
         self.letters = byte_characters()
+        self.limit = REMEMBERED
 
     def whole(self, text: str) -> bytes:
         """The ids of a text as the tokenizer alone gives them."""
@@ -108,7 +109,7 @@ class Encoder(dict):
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, ``end_id`` after each, and how many each has; null is read as empty."""
-        if len(self) > REMEMBERED:
+        if len(self) > self.limit:
             self.clear()
         data, bounds = text_buffer(texts)
         data = data[:-8]
@@ -139,15 +140,17 @@ _OPEN: dict[str, Encoder] = {}
 
 
 @contextmanager
-def encoder(spec: str) -> Iterator[Encoder]:
-    """The worker's encoder for a tokenizer's JSON text.
+def encoder(spec: str, limit: int = REMEMBERED, keep: bool = True) -> Iterator[Encoder]:
+    """The worker's encoder for a tokenizer's JSON text, remembering up to ``limit`` chunks.
 
-    The tokenizer is kept between tasks; the chunks remembered go when the task ends, so that an
-    idle worker leaves its memory to others.
+    The tokenizer is kept between tasks, and so are the chunks with ``keep``.  Without it their
+    memory is free for others when the task ends, and the next task encodes them anew.
     """
     if spec not in _OPEN:
         _OPEN[spec] = Encoder(spec)
+    _OPEN[spec].limit = limit
     try:
         yield _OPEN[spec]
     finally:
-        _OPEN[spec].clear()
+        if not keep:
+            _OPEN[spec].clear()

@@ -76,11 +76,13 @@ def window_words(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(word < first[doc + 1][:, None], word, first[-1]), doc
 
 
-def evidence(places: np.ndarray, doc: np.ndarray, toxic: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """For each table place, the shift in log-odds of toxicity among the ``chosen`` documents that hold it."""
+def evidence(held: np.ndarray, toxic: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each table place, the shift in log-odds of toxicity among the ``chosen`` documents that hold it.
+
+    ``held`` has each pair of document and place once, as document << TABLE_BITS | place.
+    """
     share = (toxic[chosen].sum() + 1) / (chosen.sum() + 2)
-    use = chosen[doc]
-    held = np.unique(doc[use] << TABLE_BITS | places[use])
+    held = held[chosen[held >> TABLE_BITS]]
     place, owner = held & ((1 << TABLE_BITS) - 1), held >> TABLE_BITS
     n = np.bincount(place, minlength=1 << TABLE_BITS)
     bad = np.bincount(place, toxic[owner], minlength=1 << TABLE_BITS)
@@ -88,6 +90,12 @@ def evidence(places: np.ndarray, doc: np.ndarray, toxic: np.ndarray, chosen: np.
     return ((np.log(p / (1 - p)) - np.log(share / (1 - share))) / 2).astype(np.float32)
 
 
+def held_places(found: Features, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs for :func:`evidence` of words and of character runs; the first text is document ``start``."""
+    doc = np.repeat(np.arange(start, start + len(found.first) - 1, dtype=np.int64) << TABLE_BITS, np.diff(found.first))
+    return np.unique(doc | found.words), np.unique(np.repeat(doc, np.diff(found.first_run)) | found.runs)
+
+
 def word_values(tables: np.ndarray, found: Features) -> np.ndarray:
     """The evidence of every word as (inputs, words), and zeros for the place after the last."""
     values = np.zeros((INPUTS, len(found.words) + 1), dtype=np.float32)
@@ -148,20 +156,25 @@ class ToxicityModel:
         so that words seen once don't look like proof.
         """
         rng = np.random.default_rng(seed)
-        found = word_features(pa.array(texts, pa.string()))
         half = rng.permutation(len(texts)) % 2
-        words, doc = window_words(found.first)
-        word_doc = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(found.first))
-        run_doc = np.repeat(word_doc, np.diff(found.first_run))
+        # A few texts at a time, twice: first for the tables, then for the values that these give.
+        parts = [p.column("text") for p in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"]), "text")]
+        starts = np.cumsum([0, *map(len, parts)])
+        held = [np.concatenate(x) for x in zip(*(held_places(word_features(p), s) for p, s in zip(parts, starts, strict=False)), strict=True)]
 
         def tables(chosen: np.ndarray) -> np.ndarray:
-            return np.stack([evidence(found.words, word_doc, toxic, chosen), evidence(found.runs, run_doc, toxic, chosen)])
+            return np.stack([evidence(h, toxic, chosen) for h in held])
 
-        values = np.zeros((INPUTS, len(found.words) + 1), dtype=np.float32)
-        for side in (0, 1):
-            mine = np.flatnonzero(half[word_doc] == side)
-            values[:, mine] = word_values(tables(half != side), found)[:, mine]
+        by_half = [tables(half != side) for side in (0, 1)]
         self.tables = tables(np.ones(len(texts), dtype=bool))
+        values, sizes = [], []
+        for part, start in zip(parts, starts, strict=False):
+            found = word_features(part)
+            side = np.repeat(half[start : start + len(part)], np.diff(found.first))
+            values.append(np.where(side, *(word_values(by_half[k], found)[:, :-1] for k in (1, 0))))
+            sizes.append(np.diff(found.first))
+        values = np.concatenate([*values, np.zeros((INPUTS, 1), dtype=np.float32)], axis=1)
+        words, doc = window_words(np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))
 
         parameters = [self.layer.weights, self.inputs, self.attention, self.out, self.bias]
         optimiser = Adam(parameters, 0.01)
