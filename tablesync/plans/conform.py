@@ -41,7 +41,7 @@ TARGET_COLUMNS = [
 _TARGET_COLS = ", ".join(TARGET_COLUMNS)
 
 # Reference SQL (DuckDB) for the refusal reasons of each source row.
-_REASONS_SQL = """
+REASONS_SQL = """
 SELECT *, list_filter([
   CASE WHEN order_id IS NULL THEN 'null:order_id' END,
   CASE WHEN order_id NOT BETWEEN -2147483648 AND 2147483647 THEN 'range:order_id' END,
@@ -56,18 +56,21 @@ SELECT *, list_filter([
 FROM src_orders
 """
 
-# Reference SQL (DuckDB) for the source rows that fit the target.
-CONFORMED_ORDERS_SQL = f"""
-SELECT order_id, cust_name, CAST(f_amount AS FLOAT) AS f_amount, d_amount,
+# Reference SQL (DuckDB) for a fitting row's values in the target's types.
+TARGET_VALUES_SQL = """order_id, cust_name, CAST(f_amount AS FLOAT) AS f_amount, d_amount,
   CAST(round(de_amount, 4) AS DECIMAL(17,4)) AS de_amount, b_vip,
   CAST(priority_code AS TINYINT) AS priority_code, CAST(store_code AS SMALLINT) AS store_code,
-  CAST(qty AS INTEGER) AS qty, big_ref, d_create, t_create, dt_create, bin_photo, tags
-FROM ({_REASONS_SQL}) WHERE len(reasons) = 0
+  CAST(qty AS INTEGER) AS qty, big_ref, d_create, t_create, dt_create, bin_photo, tags"""
+
+# Reference SQL (DuckDB) for the source rows that fit the target.
+CONFORMED_ORDERS_SQL = f"""
+SELECT {TARGET_VALUES_SQL}
+FROM ({REASONS_SQL}) WHERE len(reasons) = 0
 """
 
 # Reference SQL (DuckDB) for the refused source rows and their reasons.
 QUARANTINED_ORDERS_SQL = f"""
-SELECT order_id, reasons FROM ({_REASONS_SQL}) WHERE len(reasons) > 0
+SELECT order_id, reasons FROM ({REASONS_SQL}) WHERE len(reasons) > 0
 """
 
 # Reference SQL (DuckDB) for narrowing by keeping low bits.

@@ -38,10 +38,10 @@ def test_bigint_keeps_all_64_bits(spark):
 
 def test_ambiguous_zone_names_are_refused(spark):
     df = spark.createDataFrame(
-        [("CST",), ("Asia/Shanghai",), ("+08:00",), ("UTC",), (None,)], "zone string"
+        [("CST",), ("Asia/Shanghai",), ("+08:00",), ("UTC",), (None,), ("Area/Nowhere",), ("+25:00",)], "zone string"
     )
     got = [r[0] for r in df.select(scalars.zone_accepted(F.col("zone"))).collect()]
-    assert got == [False, True, True, True, False]
+    assert got == [False, True, True, True, False, False, False]
 
 
 def test_fixed_offset_zone_converts_to_utc(spark):
