@@ -1,16 +1,18 @@
 """Score whole texts for toxicity with a recurrent network that reads words and their characters.
 
-Each word enters as evidence values: how much more often than usual the word, and each
-short run of characters in it, occur in toxic training texts.  A word that was altered to
-hide it still has most of its characters.  A bidirectional
-recurrent layer reads these in overlapping windows, attention pools its states into a
-window's probability, and a document scores as its most toxic window.
+Each word enters as a learned vector of its own plus the mean of the learned vectors of its
+character runs, so a word that was altered to hide it still resembles the original.  A
+bidirectional recurrent layer reads these in overlapping windows, attention pools its states
+into a window's probability, and a document scores as its most toxic window.  All of it is
+trained together by backpropagation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,103 +27,136 @@ from tablesync.llm.words import mix, slices, span_hashes, spread, unused, word_s
 HIDDEN = 8
 #: Words in a window, and from one window's start to the next.
 WINDOW, STRIDE = 32, 16
-#: Evidence for each word: its own, and the mean and the greatest of its character runs.
-INPUTS = 3
+#: Length of the vectors of words and character runs.
+VECTOR = 8
 RUN_BYTES = 4
-TABLE_BITS = 20
+TABLE_BITS = 17
+#: Share of words that are read by their characters alone while learning.
+UNNAMED = 0.8
 #: Labelled documents to learn from at most; no more are taken once they have so many characters together.
 TRAINING_DOCUMENTS = 5000
 TRAINING_CHARS = 50_000_000
-#: Evidence from few documents is drawn towards none, as if this many more had been seen.
+#: Words of few documents are drawn towards no evidence, as if this many more had been seen.
 DOUBT = 4.0
+#: Share of a word's leaning towards toxic documents that its vector starts with.
+START = 0.5
+#: Step size of the vectors, and the squared gradient that each is taken to have seen: enough for
+#: evidence that recurs to outweigh words that stand beside it by chance.
+RATE, STILL = 3.0, 3e-3
 #: Windows worked on at once, so that their states fit in the processor's cache.
 LANES = 1024
 THRESHOLD = 0.3
 
 
 @dataclass
-class Features:
-    """Table places of all words of some texts and of their character runs.
+class Words:
+    """The distinct words of some texts and where they stand.
 
-    ``first_run`` has each word's first run, ``first`` each text's first word (both n + 1).
+    ``names`` has a table place for each distinct word, ``runs`` those of its character runs from
+    ``first_run`` on.  ``order`` names the distinct word at each place of the texts; ``first`` has
+    each text's first place.  Both ``first`` and ``first_run`` end with the total.
     """
 
-    words: np.ndarray
+    names: np.ndarray
     runs: np.ndarray
     first_run: np.ndarray
+    order: np.ndarray
     first: np.ndarray
 
+    def __add__(self, other: Words) -> Words:
+        """The texts of both, in order; words that both have stand twice."""
+        return Words(
+            np.concatenate([self.names, other.names]),
+            np.concatenate([self.runs, other.runs]),
+            np.concatenate([self.first_run[:-1], other.first_run + len(self.runs)]),
+            np.concatenate([self.order, other.order + len(self.names)]),
+            np.concatenate([self.first[:-1], other.first + len(self.order)]),
+        )
 
-def word_features(texts: pa.Array) -> Features:
-    """Read the words; a run of RUN_BYTES bytes begins at each byte of a word and is cut at the word's end."""
+
+def read_words(texts: pa.Array) -> Words:
+    """Find the words; a run of RUN_BYTES bytes begins at each byte of a word and one before it."""
     data, starts, ends, first = word_spans(pc.utf8_lower(texts))
-    words = (mix(span_hashes(data, starts, ends)) >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
-    word, place = spread(ends - starts)
-    at, left = starts[word] + place, (ends - starts)[word] - place
-    run = np.zeros(len(at), dtype=np.uint64)
+    hashes, at, order = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    starts, size = starts[at], (ends - starts)[at]
+    word, place = spread(size + 1)
+    run = np.zeros(len(word), dtype=np.uint64)
     for k in range(RUN_BYTES):
-        run |= np.where(left > k, data[at + k], 0).astype(np.uint64) << np.uint64(8 * k)
-    runs = (run * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
-    return Features(words, runs, np.concatenate([[0], np.cumsum(ends - starts)]), first)
+        step = place + k - 1
+        inside = (step >= 0) & (step < size[word])
+        run |= np.where(inside, data[starts[word] + np.where(inside, step, 0)], 0).astype(np.uint64) << np.uint64(8 * k)
+    return Words(
+        (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int32),
+        (mix(run) >> np.uint64(64 - TABLE_BITS)).astype(np.int32),
+        np.concatenate([[0], np.cumsum(size + 1)]),
+        order.astype(np.int32),
+        first,
+    )
 
 
 def window_words(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of each window (window, place) and its text; places after the end hold the word count.
 
-    Windows overlap by half and cover every word; a text without words has one empty window.
+    Windows overlap by half or more and cover every word; the last one ends with the text, so
+    that only short texts have windows that aren't full.  A text without words has
+    one empty window.
     """
     size = np.diff(first)
     doc, number = spread(1 + -(-np.maximum(size - WINDOW, 0) // STRIDE))
-    word = (first[doc] + number * STRIDE)[:, None] + np.arange(WINDOW)
+    start = np.minimum(number * STRIDE, np.maximum(size - WINDOW, 0)[doc])
+    word = (first[doc] + start)[:, None] + np.arange(WINDOW)
     return np.where(word < first[doc + 1][:, None], word, first[-1]), doc
 
 
-def evidence(held: np.ndarray, toxic: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """For each table place, the shift in log-odds of toxicity among the ``chosen`` documents that hold it.
+def leaning(place: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each table place, how much likelier than usual a document that holds it is toxic, in log-odds.
 
-    ``held`` has each pair of document and place once, as document << TABLE_BITS | place.
+    ``place`` has the places of all texts in a row and ``first`` each text's first one.
     """
-    share = (toxic[chosen].sum() + 1) / (chosen.sum() + 2)
-    held = held[chosen[held >> TABLE_BITS]]
+    held = np.unique(np.repeat(np.arange(len(toxic), dtype=np.int64) << TABLE_BITS, np.diff(first)) | place)
     place, owner = held & ((1 << TABLE_BITS) - 1), held >> TABLE_BITS
+    share = (toxic.sum() + 1) / (len(toxic) + 2)
     n = np.bincount(place, minlength=1 << TABLE_BITS)
-    bad = np.bincount(place, toxic[owner], minlength=1 << TABLE_BITS)
-    p = (bad + DOUBT * share) / (n + DOUBT)
-    return ((np.log(p / (1 - p)) - np.log(share / (1 - share))) / 2).astype(np.float32)
+    p = (np.bincount(place, toxic[owner], minlength=1 << TABLE_BITS) + DOUBT * share) / (n + DOUBT)
+    return np.log(p / (1 - p)) - np.log(share / (1 - share))
 
 
-def held_places(found: Features, start: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs for :func:`evidence` of words and of character runs; the first text is document ``start``."""
-    doc = np.repeat(np.arange(start, start + len(found.first) - 1, dtype=np.int64) << TABLE_BITS, np.diff(found.first))
-    return np.unique(doc | found.words), np.unique(np.repeat(doc, np.diff(found.first_run)) | found.runs)
+class Table:
+    """Learned vectors by table place, each moved less the more it has moved already."""
 
+    def __init__(self) -> None:
+        self.vectors = np.zeros((1 << TABLE_BITS, VECTOR), dtype=np.float32)
+        self.moved = np.full((1 << TABLE_BITS, VECTOR), STILL, dtype=np.float32)
 
-def word_values(tables: np.ndarray, found: Features) -> np.ndarray:
-    """The evidence of every word as (inputs, words), and zeros for the place after the last."""
-    values = np.zeros((INPUTS, len(found.words) + 1), dtype=np.float32)
-    if len(found.words):
-        values[0, :-1] = tables[0][found.words]
-        runs, start = tables[1][found.runs], found.first_run[:-1]
-        values[1, :-1] = np.add.reduceat(runs, start) / np.diff(found.first_run)
-        values[2, :-1] = np.maximum.reduceat(runs, start)
-    return values
+    def step(self, at: np.ndarray, gradients: np.ndarray) -> None:
+        places, which = np.unique(at, return_inverse=True)
+        total = np.stack([np.bincount(which, g, minlength=len(places)) for g in gradients.T], axis=1)
+        self.moved[places] += total**2
+        self.vectors[places] -= RATE * total / np.sqrt(self.moved[places])
 
 
 class ToxicityModel:
-    """Evidence tables, a bidirectional recurrent layer and attention pooling."""
+    """Vectors of words and character runs, a bidirectional recurrent layer and attention pooling."""
 
     def __init__(self, seed: int = 3):
         rng = np.random.default_rng(seed)
         self.layer = BidirectionalGRU(HIDDEN, rng)
-        #: For words, then for character runs.
-        self.tables = np.zeros((2, 1 << TABLE_BITS), dtype=np.float32)
-        self.inputs = (0.5 * rng.standard_normal((2, 3 * HIDDEN, INPUTS))).astype(np.float32)
+        self.names, self.runs = Table(), Table()
+        self.inputs = (0.5 * rng.standard_normal((2, 3 * HIDDEN, VECTOR))).astype(np.float32)
         self.attention = np.zeros(2 * HIDDEN, dtype=np.float32)
         self.out = (0.3 * rng.standard_normal(2 * HIDDEN)).astype(np.float32)
         self.bias = np.array([-1.0], dtype=np.float32)
 
+    def word_vectors(self, names: np.ndarray, runs: np.ndarray, first_run: np.ndarray, named: np.ndarray | float = 1.0) -> np.ndarray:
+        """A vector for each word, as (vector, words), and zeros for the place after the last."""
+        vectors = np.zeros((VECTOR, len(names) + 1), dtype=np.float32)
+        if len(names):
+            spelt = np.add.reduceat(self.runs.vectors[runs], first_run[:-1]).T / np.diff(first_run)
+            vectors[:, :-1] = self.names.vectors[names].T * named + spelt
+        return vectors
+
     def window_scores(self, values: np.ndarray, empty: np.ndarray, keep: bool = False) -> np.ndarray:
-        """Probabilities of windows from evidence (time, inputs, window); ``empty`` places get no attention."""
+        """Probabilities of windows from vectors (time, vector, window); ``empty`` places get no attention."""
         both = np.stack([values, values[::-1]])
         states = self.layer.forward(self.inputs[:, None] @ both, keep)
         joined = np.concatenate([states[0], states[1][::-1]], axis=1)
@@ -133,7 +168,8 @@ class ToxicityModel:
             self.kept = both, joined, weight, pooled
         return logistic(self.out @ pooled + self.bias)
 
-    def _gradients(self, wrong: np.ndarray) -> list[np.ndarray]:
+    def _gradients(self, wrong: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Gradients of the network's parameters, and of the vectors it read (time, vector, window)."""
         both, joined, weight, pooled = self.kept
         by_pooled = self.out[:, None] * wrong
         by_weight = np.einsum("hb,thb->tb", by_pooled, joined)
@@ -141,74 +177,79 @@ class ToxicityModel:
         by_joined = weight[:, None] * by_pooled + by_score[:, None] * self.attention[:, None]
         by_states = np.stack([by_joined[:, :HIDDEN], by_joined[::-1, HIDDEN:]])
         by_input, by_weights = self.layer.backward(by_states)
-        return [
+        by_both = self.inputs.transpose(0, 2, 1)[:, None] @ by_input
+        network = [
             by_weights,
             (by_input @ both.transpose(0, 1, 3, 2)).sum(axis=1),
             np.einsum("tb,thb->h", by_score, joined),
             pooled @ wrong,
             wrong.sum(keepdims=True),
         ]
+        return network, by_both[0] + by_both[1][::-1]
 
     def fit(self, texts: list[str], toxic: np.ndarray, rounds: int = 8, steps: int = 50, seed: int = 3) -> None:
         """Learn from document labels: each document is taught by the window that scores highest now.
 
-        The evidence a document is taught with comes from the other half of the documents,
-        so that words seen once don't look like proof.
+        Every other time, a document that isn't toxic is taught by any of its windows.  The first round takes the window whose words lean most towards toxic documents.
         """
         rng = np.random.default_rng(seed)
-        half = rng.permutation(len(texts)) % 2
-        # A few texts at a time, twice: first for the tables, then for the values that these give.
-        parts = [p.column("text") for p in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"]), "text")]
-        starts = np.cumsum([0, *map(len, parts)])
-        held = [np.concatenate(x) for x in zip(*(held_places(word_features(p), s) for p, s in zip(parts, starts, strict=False)), strict=True)]
-
-        def tables(chosen: np.ndarray) -> np.ndarray:
-            return np.stack([evidence(h, toxic, chosen) for h in held])
-
-        by_half = [tables(half != side) for side in (0, 1)]
-        self.tables = tables(np.ones(len(texts), dtype=bool))
-        values, sizes = [], []
-        for part, start in zip(parts, starts, strict=False):
-            found = word_features(part)
-            side = np.repeat(half[start : start + len(part)], np.diff(found.first))
-            values.append(np.where(side, *(word_values(by_half[k], found)[:, :-1] for k in (1, 0))))
-            sizes.append(np.diff(found.first))
-        values = np.concatenate([*values, np.zeros((INPUTS, 1), dtype=np.float32)], axis=1)
-        words, doc = window_words(np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))
-
-        parameters = [self.layer.weights, self.inputs, self.attention, self.out, self.bias]
-        optimiser = Adam(parameters, 0.01)
-        score = values.sum(axis=0)[words].max(axis=1)
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+        words = reduce(add, (read_words(part.column("text")) for part in slices(batch, "text")))
+        places, doc = window_words(words.first)
+        bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
+        lean = leaning(words.names[words.order], words.first, toxic)
+        self.names.vectors[:, 0] = START * lean
+        score = np.append(lean[words.names[words.order]], 0)[places].max(axis=1)
+        windows = np.append(words.order, len(words.names))[places]
+
+        optimiser = Adam([self.layer.weights, self.inputs, self.attention, self.out, self.bias], 0.01)
         groups = [g for g in (np.flatnonzero(toxic), np.flatnonzero(~toxic)) if len(g)]
         for _ in range(rounds):
             order = np.lexsort((score, doc))
-            top = order[np.searchsorted(doc, np.arange(len(texts)), side="right") - 1]
+            top = order[bounds[1:] - 1]
             for _ in range(steps):
                 picked = np.concatenate([rng.choice(g, n) for g, n in zip(groups, (64, 128), strict=False)])
-                batch, empty = _batch(values, words[top[picked]])
-                wrong = self.window_scores(batch, empty, keep=True) - toxic[picked]
-                optimiser.step(self._gradients((wrong / len(picked)).astype(np.float32)))
-            score = self._all(values, words)
+                other = bounds[picked] + (rng.random(len(picked)) * np.diff(bounds)[picked]).astype(np.int64)
+                shown = np.where(toxic[picked] | (rng.random(len(picked)) < 0.5), top[picked], other)
+                self._teach(words, windows[shown], toxic[picked], optimiser, rng)
+            score = self._all(self.word_vectors(words.names, words.runs, words.first_run), windows)
         self.layer.kept, self.kept = [], ()
 
-    def _all(self, values: np.ndarray, words: np.ndarray) -> np.ndarray:
-        parts = [self.window_scores(*_batch(values, words[k : k + LANES])) for k in range(0, len(words), LANES)]
+    def _teach(self, words: Words, windows: np.ndarray, toxic: np.ndarray, optimiser: Adam, rng: np.random.Generator) -> None:
+        """One step on some windows, given as distinct words, with their labels."""
+        read, which = np.unique(windows, return_inverse=True)
+        real = read[read < len(words.names)]
+        which = which.reshape(windows.shape)
+        named = rng.random(len(real)) >= UNNAMED
+        size = (words.first_run[real + 1] - words.first_run[real]).astype(np.int64)
+        owner, step = spread(size)
+        names, runs = words.names[real], words.runs[words.first_run[real][owner] + step]
+        values = self.word_vectors(names, runs, np.concatenate([[0], np.cumsum(size)]), named)
+        wrong = self.window_scores(*_batch(values, which), keep=True) - toxic
+        network, by_value = self._gradients((wrong / len(toxic)).astype(np.float32))
+        by_word = np.stack([np.bincount(which.T.ravel(), g.ravel(), minlength=len(real) + 1)[: len(real)] for g in by_value.transpose(1, 0, 2)], axis=1)
+        optimiser.step(network)
+        self.names.step(names[named], by_word[named])
+        self.runs.step(runs, (by_word / size[:, None])[owner])
+
+    def _all(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        parts = [self.window_scores(*_batch(vectors, windows[k : k + LANES])) for k in range(0, len(windows), LANES)]
         return np.concatenate(parts) if parts else np.zeros(0, dtype=np.float32)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The highest window probability of each text; 0 for a text without words."""
-        found = word_features(texts)
-        values = word_values(self.tables, found)
-        words, doc = window_words(found.first)
+        words = read_words(texts)
+        places, doc = window_words(words.first)
+        windows = np.append(words.order, len(words.names))[places]
         best = np.zeros(len(texts), dtype=np.float64)
-        np.maximum.at(best, doc, self._all(values, words))
-        best[np.diff(found.first) == 0] = 0
+        np.maximum.at(best, doc, self._all(self.word_vectors(words.names, words.runs, words.first_run), windows))
+        best[np.diff(words.first) == 0] = 0
         return best
 
 
-def _batch(values: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The evidence of windows as (time, inputs, window), and which places are past the end."""
-    return values[:, words.T].transpose(1, 0, 2), words.T == values.shape[1] - 1
+def _batch(vectors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of windows as (time, vector, window), and which places are past the end."""
+    return vectors[:, windows.T].transpose(1, 0, 2), windows.T == vectors.shape[1] - 1
 
 
 def train(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
@@ -234,7 +275,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> Da
     A null text is read as empty.  Every row is scored on its own text, so equal texts score
     alike and repeated rows stay; an empty table gives an empty table.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB of tables
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # its vectors have a fixed size
     columns = [*dict.fromkeys(keep)]
     text = unused("text_read", columns)
 
