@@ -29,6 +29,8 @@ OVERLAP_WORDS = 13
 IDENTITY = 0.8
 #: Bits of the filter that documents are screened with (4 MB), whatever the benchmark's size.
 FILTER_BITS = 25
+#: Alignments cut out of documents at once.
+ALIGNMENTS = 10_000
 
 SEEDS = "id long, place int, seed long"
 
@@ -98,6 +100,61 @@ def best_overlap(same: np.ndarray) -> tuple[int, int, int]:
     return *best, int(same[best[0] : best[1]].sum())
 
 
+def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of each benchmark text."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            words, first = word_hashes(part.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(words.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("id"), lists], names=["item_id", "item"])
+
+
+def _aligned_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each alignment, the document's words that lie beside the benchmark text."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            words, first = word_hashes(part.column("text"))
+            every = pc.list_parent_indices(part.column("tries")).to_numpy()
+            flat = part.column("tries").flatten()
+            for k in range(0, len(every), ALIGNMENTS):
+                doc, tries = every[k : k + ALIGNMENTS], flat.slice(k, ALIGNMENTS)
+                shift, length = (tries.field(c).to_numpy().astype(np.int64) for c in ("shift", "length"))
+                low = np.maximum(shift, 0)
+                size = np.minimum(shift + length, np.diff(first)[doc]) - low
+                owner, place = spread(size)
+                held = words[(first[doc] + low)[owner] + place].view(np.int64)
+                bounds = pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id").take(pa.array(doc)),
+                        tries.field("item_id"),
+                        tries.field("shift"),
+                        pa.ListArray.from_arrays(bounds, pa.array(held)),
+                    ],
+                    names=["doc_id", "item_id", "shift", "held"],
+                )
+
+
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The overlap of each alignment, if it is long enough."""
+    for batch in batches:
+        rows = []
+        for doc_id, item_id, shift, held, item in zip(*(batch.column(c) for c in batch.schema.names), strict=True):
+            move, beside, words = shift.as_py(), held.values.to_numpy(), item.values.to_numpy()
+            low = max(0, -move)
+            size = min(len(words) - low, len(beside))
+            start, end, equal = best_overlap(beside[:size] == words[low : low + size])
+            if end - start >= min(OVERLAP_WORDS, max(len(words), 1)):
+                at = low + start
+                rows.append((doc_id.as_py(), item_id.as_py(), at + move, at, end - start, equal))
+        if rows:
+            types = (pa.int64(), pa.int64(), *[pa.int32()] * 4)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                names=["doc_id", "item_id", "doc_word", "item_word", "words", "equal_words"],
+            )
+
+
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The overlaps of documents with benchmark texts, one row for each pair and alignment.
 
@@ -125,38 +182,15 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     alignments = materialize(alignments.distinct(), "alignments")
 
-    per_doc = alignments.join(items.select(F.col("id").alias("item_id"), F.col("text").alias("item")), "item_id")
-    per_doc = per_doc.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "item")).alias("tries"))
-    joined = texts.withColumnRenamed("id", "doc_id").join(per_doc, "doc_id").select("doc_id", "text", "tries")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for part in slices(batch, "text"):
-                words, first = word_hashes(part.column("text"))
-                tries = part.column("tries")
-                owner = pc.list_parent_indices(tries).to_numpy()
-                flat = tries.flatten()
-                item_words, item_first = word_hashes(flat.field("item"))
-                ids, shifts = flat.field("item_id").to_pylist(), flat.field("shift").to_pylist()
-                names = part.column("doc_id").to_pylist()
-                for k, d in enumerate(owner):
-                    text = words[first[d] : first[d + 1]]
-                    item = item_words[item_first[k] : item_first[k + 1]]
-                    low, high = max(0, -shifts[k]), min(len(item), len(text) - shifts[k])
-                    start, end, equal = best_overlap(text[low + shifts[k] : high + shifts[k]] == item[low:high])
-                    if end - start >= min(OVERLAP_WORDS, max(len(item), 1)):
-                        at = low + start
-                        rows.append((names[d], ids[k], at + shifts[k], at, end - start, equal))
-            if rows:
-                types = (pa.int64(), pa.int64(), *[pa.int32()] * 4)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                    names=["doc_id", "item_id", "doc_word", "item_word", "words", "equal_words"],
-                )
-
-    return joined.mapInArrow(
-        verify, "doc_id long, item_id long, doc_word int, item_word int, words int, equal_words int"
+    item_words = items.mapInArrow(_word_lists, "item_id long, item array<long>")
+    longest = item_words.groupBy("item_id").agg(F.max(F.size("item")).alias("length"))
+    tries = alignments.join(longest, "item_id").groupBy("doc_id")
+    tries = tries.agg(F.collect_list(F.struct("item_id", "shift", "length")).alias("tries"))
+    aligned = texts.withColumnRenamed("id", "doc_id").join(tries, "doc_id").select("doc_id", "text", "tries")
+    stretches = aligned.mapInArrow(_aligned_words, "doc_id long, item_id long, shift int, held array<long>")
+    found = stretches.join(item_words, "item_id").select("doc_id", "item_id", "shift", "held", "item")
+    return found.mapInArrow(
+        _verify, "doc_id long, item_id long, doc_word int, item_word int, words int, equal_words int"
     ).distinct()
 
 

@@ -95,7 +95,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select("doc_id")
-    borders = sorted(set(ids.approxQuantile("doc_id", [k / ranges for k in range(1, ranges)], 0.1 / ranges)))
+    cuts = [k / ranges for k in range(1, ranges)]
+    borders = sorted(set(ids.approxQuantile("doc_id", cuts, 0.1 / ranges))) if cuts else []
     border_list = F.array(*(F.lit(int(b)) for b in borders)).cast("array<bigint>")
     in_range = F.size(F.filter(border_list, lambda b: b <= F.col("doc_id")))
     # One row for each range reaches the driver.

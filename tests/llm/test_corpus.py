@@ -214,6 +214,51 @@ def test_masks_hit_every_stretch_with_three_changed_words(spark):
     assert decontaminate.drop_contaminated(odd(spark), benchmark).count() == 8
 
 
+def test_benchmark_overlaps_match_brute_force(spark):
+    items = [prose(n) for n in (5, 20, 40, 60, 15)]
+    common = prose(6)
+    items = [*items, f"{common} {prose(20)}", f"{common} {prose(9)}", None, ""]
+    benchmark = spark.createDataFrame([*enumerate(items), (1, items[3] + " more")], "item_id long, text string")
+    texts = [None, "", items[0], f"{common} {prose(9)}"]
+    for item in filter(None, items):
+        words = item.split()
+        for changed in range(0, 5):
+            new = [w if k % 6 or k // 6 >= changed else "other" for k, w in enumerate(words)]
+            texts.append(" ".join([prose(RNG.randint(0, 30)), *new[: RNG.randint(4, len(new))], prose(30)]).strip())
+
+    def longest(text, item):
+        """The longest stretch with four fifths of its words equal, of alignments that a mask fits."""
+        a, b, best = text.split(), item.split(), 0
+        for shift in range(-len(b) + 1, len(a)):
+            same = [a[k + shift] == b[k] for k in range(max(0, -shift), min(len(b), len(a) - shift))]
+            if not any(all(same[k + step] for step in m) for m in decontaminate.MASKS for k in range(len(same) - m[-1])):
+                continue
+            for start in (k for k, s in enumerate(same) if s):
+                ends = [e for e in range(start + 1, len(same) + 1) if sum(same[start:e]) >= 0.8 * (e - start) - 1e-9]
+                best = max([best, *(e - start for e in ends)])
+        return best
+
+    expected = {
+        (d, i)
+        for d, text in enumerate(texts, 1)
+        for i, item in [*enumerate(items), (1, items[3] + " more")]
+        if text and item and longest(text, item) >= min(13, len(item.split()))
+    }
+    found = decontaminate.contaminated_passages(table(spark, texts), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected and len(expected) > 15
+
+
+def test_fingerprints_in_one_and_in_many_partitions(spark):
+    docs = table(spark, [prose(30) for _ in range(20)] + [None, ""])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    for n in ("1", "50"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        found.append(fingerprints.edited_likeness(docs.filter("doc_id > 0")).orderBy("doc_id").collect())
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert found[0] == found[1] and len(found[0]) == 22
+
+
 def test_fingerprints_estimate_similarity(spark):
     texts = [prose(400) for _ in range(20)]
     rows = fingerprints.edited_likeness(table(spark, [*texts, texts[0]])).filter("doc_id > 0").orderBy("doc_id").collect()
