@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tablesync.operators import changes as ch
+from tablesync.operators import merge
 from tablesync.operators.net_changes import net_changes
 from tablesync.session import new_table_path
 from tablesync.streaming.joined import JoinedTable
@@ -57,3 +58,13 @@ def test_joined_rows_do_not_depend_on_how_the_logs_arrive(spark, by_row):
         table.add(*part, epoch)
     table.add(*part, 2)  # as after a failure
     assert {tuple(r) for r in table.current().collect()} == {(1, 10, "anna"), (2, 10, "anna"), (3, None, None), (5, 99, None), (7, 20, None)}
+
+
+def test_a_larger_backlog_makes_no_more_micro_batches(spark, tmp_path):
+    log = spark.range(240).selectExpr("id % 50 AS id", "id AS qty", "id AS _seq")
+    log.repartition(24).write.parquet(f"{tmp_path}/landed")
+    rows = LastApplied(spark, f"{tmp_path}/rows", "id", ["qty"], ["_seq"])
+    rows.start(log.limit(0))
+    rows.run(f"{tmp_path}/landed", log.schema, lambda batch, epoch: rows.add(merge.latest_by_key(batch, "id", "_seq"), epoch))
+    assert rows.epochs() == 4
+    assert {tuple(r) for r in rows.current().collect()} == {(n % 50, n, n) for n in range(190, 240)}
