@@ -44,20 +44,20 @@ class JoinedTable:
             sides.append(held)
         self.joined.start(self._join(*sides, None))
 
-    def _apply(self, side: LastApplied, changes: DataFrame, epoch: int) -> DataFrame:
+    def _latest(self, side: LastApplied, changes: DataFrame, epoch: int) -> DataFrame:
         valid = ch.is_valid_change(side.key)
         write_once(changes.where(~valid), f"{side.folder}/quarantine/epoch={epoch}")
-        return side.apply(merge.latest_by_key(changes.where(valid).select(*side.columns), side.key, side.order), epoch)
+        return merge.latest_by_key(changes.where(valid).select(*side.columns), side.key, side.order)
 
     def add(self, row_changes: DataFrame, other_changes: DataFrame, epoch: int) -> None:
         """Take one micro-batch of changes of both sides into the joined table."""
-        own = self._apply(self.rows, row_changes, epoch).select(self.rows.key, F.lit(True).alias("_own"))
-        moved = self._apply(self.others, other_changes, epoch)
+        own = self.rows.add(self._latest(self.rows, row_changes, epoch), epoch).select(self.rows.key, F.lit(True).alias("_own"))
+        moved = self.others.apply(self._latest(self.others, other_changes, epoch), epoch)
         before = F.when(F.col("_was").isNotNull(), self._present("_was"))
         moved = moved.where(~before.eqNullSafe(self._present()))  # changes of other columns concern no one
         moved = moved.select(F.col(self.others.key).alias(self.reference), F.lit(True).alias("_moved"))
         rows = self.rows.after(epoch).join(own, self.rows.key, "left").join(moved, self.reference, "left")
-        self.joined.apply(self._join(rows.where("_own OR _moved"), self.others.after(epoch), epoch), epoch)
+        self.joined.add(self._join(rows.where("_own OR _moved"), self.others.after(epoch), epoch), epoch)
 
     def run(self, row_changes: DataFrame, other_changes: DataFrame) -> None:
         """Follow two change streams until neither has more; they share one saved position."""

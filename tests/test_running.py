@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from helpers import assert_same_rows
 from tablesync.operators import changes as ch
 from tablesync.operators import merge
 from tablesync.operators.net_changes import net_changes
+from tablesync.plans import running
 from tablesync.session import new_table_path
 from tablesync.streaming.joined import JoinedTable
 from tablesync.streaming.last_applied import LastApplied
@@ -68,3 +71,15 @@ def test_a_larger_backlog_makes_no_more_micro_batches(spark, tmp_path):
     rows.run(f"{tmp_path}/landed", log.schema, lambda batch, epoch: rows.add(merge.latest_by_key(batch, "id", "_seq"), epoch))
     assert rows.epochs() == 4
     assert {tuple(r) for r in rows.current().collect()} == {(n % 50, n, n) for n in range(190, 240)}
+
+
+def test_joined_tables_take_a_larger_backlog_in_as_many_micro_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "new_table_path", lambda _, name: f"{tmp_path}/{name}")
+    monkeypatch.setattr(running, "landed_files", lambda _: 48)
+    first = ["'r' AS _op", "CAST(0 AS BIGINT) AS _seq"]
+    orders = spark.range(480).selectExpr("id AS o_orderkey", "id % 96 AS o_custkey", *first)
+    customers = spark.range(96).selectExpr("id AS c_custkey", "'c' AS c_name", "id % 2 AS c_nationkey", "'s' AS c_mktsegment", *first)
+    nations = spark.createDataFrame([(0, "even"), (1, "odd")], "n_nationkey long, n_name string")
+    found = running.orders_with_customers(spark, orders, customers, nations)
+    assert found.where("n_name = IF(o_custkey % 2 = 0, 'even', 'odd')").count() == 480
+    assert len(list(Path(tmp_path, "orders_with_customers/joined/applied").glob("epoch=*"))) == 4
