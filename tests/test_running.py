@@ -83,3 +83,10 @@ def test_joined_tables_take_a_larger_backlog_in_as_many_micro_batches(spark, tmp
     found = running.orders_with_customers(spark, orders, customers, nations)
     assert found.where("n_name = IF(o_custkey % 2 = 0, 'even', 'odd')").count() == 480
     assert len(list(Path(tmp_path, "orders_with_customers/joined/applied").glob("epoch=*"))) == 4
+
+
+def test_a_compacted_target_does_not_look_up_what_changes_replace(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "new_table_path", lambda _, name: f"{tmp_path}/{name}")
+    found = running.compact_live_target(spark, tiny)
+    assert "_was" not in spark.read.parquet(f"{tmp_path}/live_target/applied").columns
+    assert Path(tmp_path, "live_target/state/epoch=1/_SUCCESS").exists() and not found.isEmpty()
