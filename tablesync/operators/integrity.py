@@ -22,27 +22,29 @@ class DeclaredKey:
         return "foreign" if self.references else "primary"
 
 
-def breaking_keys(rows: DataFrame, key: DeclaredKey, tables: dict[str, DataFrame]) -> DataFrame:
-    """The values of ``key`` that break it: repeated ones, or ones that the other table lacks.
+def breaking_keys(key: DeclaredKey, tables: dict[str, DataFrame]) -> DataFrame:
+    """The values of ``key`` that break it, once each: repeated ones, or ones that the other table lacks.
 
-    ``rows`` are those without a null in the key.  They are reduced to one row per value where
-    they are read, so a value that most rows share reaches no single task whole.
+    Rows are reduced to one per value where they are read, so a value that most rows share
+    reaches no single task whole.
     """
-    values = rows.groupBy(*key.columns).agg(F.count("*").alias("_rows"))
+    values = tables[key.table].dropna(subset=list(key.columns)).groupBy(*key.columns).agg(F.count("*").alias("_rows"))
     if key.references is None:
         return values.where("_rows > 1").select(*key.columns)
     table, column = key.references
     return values.join(tables[table].select(F.col(column).alias(key.columns[0])), key.columns[0], "left_anti").select(*key.columns)
 
 
-def broken_rows(key: DeclaredKey, tables: dict[str, DataFrame]) -> DataFrame:
+def broken_rows(key: DeclaredKey, tables: dict[str, DataFrame], breaking: DataFrame | None = None) -> DataFrame:
     """Every row that breaks ``key``, as JSON, with the name of the key and its value as text.
 
-    Rows with a null in the key break nothing.  Repeated rows are listed each time.
+    Rows with a null in the key break nothing.  Repeated rows are listed each time.  With
+    ``breaking``, the written result of :func:`breaking_keys`, Spark knows how few values it has
+    to look for, and needn't shuffle a whole table to find none.
     """
     table = tables[key.table]
-    rows = table.dropna(subset=list(key.columns))
-    return rows.join(breaking_keys(rows, key, tables), list(key.columns), "left_semi").select(
+    breaking = breaking_keys(key, tables) if breaking is None else breaking
+    return table.join(breaking, list(key.columns), "left_semi").select(
         F.lit(key.table).alias("table_name"),
         F.lit(",".join(key.columns)).alias("key_columns"),
         F.lit(key.kind).alias("kind"),

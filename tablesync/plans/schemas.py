@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.operators.integrity import DeclaredKey, broken_rows, null_counts
+from tablesync.operators.integrity import DeclaredKey, breaking_keys, broken_rows, null_counts
 from tablesync.operators.profile import propose_columns
 from tablesync.plans.tables import ORDER_KEY, read_table
 from tablesync.plans.upkeep import SHOP_TABLES
@@ -49,10 +50,16 @@ def check_keys(keys: list[DeclaredKey], tables: dict[str, DataFrame]) -> DataFra
     ``null_rows`` counts rows with a null in the key, ``broken_rows`` the written ones and
     ``broken_keys`` their distinct values.  A key that nothing breaks has zeros.
     """
-    written = materialize(reduce(DataFrame.unionByName, [broken_rows(k, tables) for k in keys]), "broken_rows")
+    breaking = [materialize(breaking_keys(k, tables), "breaking_keys") for k in keys]
+    written = materialize(reduce(DataFrame.unionByName, map(broken_rows, keys, repeat(tables), breaking)), "broken_rows")
     name = ["table_name", "key_columns", "kind"]
-    broken = written.groupBy(*name, "key_value").agg(F.count("*").alias("_rows"))
-    broken = broken.groupBy(*name).agg(F.sum("_rows").alias("broken_rows"), F.count("*").alias("broken_keys"))
+    values = [
+        found.agg(F.count("*").alias("broken_keys")).withColumns(
+            {"table_name": F.lit(k.table), "key_columns": F.lit(",".join(k.columns)), "kind": F.lit(k.kind)}
+        )
+        for k, found in zip(keys, breaking, strict=True)
+    ]
+    broken = written.groupBy(*name).agg(F.count("*").alias("broken_rows")).join(reduce(DataFrame.unionByName, values), name)
     of_table = {k.table: [other for other in keys if other.table == k.table] for k in keys}
     nulls = reduce(DataFrame.unionByName, [null_counts(of_table[t], tables[t]) for t in of_table])
     return nulls.join(broken, name, "left").fillna(0, ["broken_rows", "broken_keys"])

@@ -14,6 +14,7 @@ from tablesync.operators.integrity import DeclaredKey, broken_rows
 from tablesync.operators.profile import propose_columns
 from tablesync.plans import schemas
 from tablesync.plans.tables import read_table
+from tablesync.session import materialize
 
 
 def test_rows_that_break_a_key(spark):
@@ -31,6 +32,22 @@ def test_rows_that_break_a_key(spark):
     assert {tuple(r)[3:] for r in schemas.check_keys(keys, empty).collect()} == {(0, 0, 0)}
 
 
+def test_a_key_that_nothing_breaks_shuffles_no_whole_rows(spark, monkeypatch):
+    plans = {}
+
+    def written(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, name)
+
+    monkeypatch.setattr(schemas, "materialize", written)
+    shops = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    sales = spark.createDataFrame([(1, 1, "x"), (2, 2, "y")], "sale long, shop int, note string")
+    keys = [DeclaredKey("sales", ("sale",)), DeclaredKey("sales", ("shop",), ("shops", "id"))]
+    found = schemas.check_keys(keys, {"shops": shops, "sales": sales}).collect()
+    assert {tuple(r)[3:] for r in found} == {(0, 0, 0)}
+    assert "hashpartitioning" not in plans["broken_rows"]
+
+
 D = Decimal
 
 
