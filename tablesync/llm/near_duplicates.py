@@ -25,6 +25,8 @@ BANDS, ROWS = 32, 6
 #: Texts in a block, and shingles compared at once, where texts of a bucket are compared all with all.
 BLOCK, COLUMNS = 256, 4096
 
+SHINGLE_SETS = "doc_id long, cells array<int>"
+
 
 def dart_signatures(cells: np.ndarray, doc: np.ndarray, docs: int, coordinates: int) -> np.ndarray:
     """A weighted MinHash signature for each document by throwing darts at its elements.
@@ -94,17 +96,18 @@ def sketches(docs: DataFrame) -> DataFrame:
     return keyed.mapInArrow(sketch, "doc_id long, text_key binary, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id and the document's shingles as 32-bit cells, one for each occurrence."""
+def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``SHINGLE_SETS`` from batches with doc_id and text."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            found, doc = _cells(part.column("text"))
+            sets = _lists((found >> np.uint64(32)).astype(np.uint32).view(np.int32), np.bincount(doc, minlength=part.num_rows))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], names=["doc_id", "cells"])
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found, doc = _cells(part.column("text"))
-                sets = _lists((found >> np.uint64(32)).astype(np.uint32).view(np.int32), np.bincount(doc, minlength=part.num_rows))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], names=["doc_id", "cells"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cells, "doc_id long, cells array<int>")
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """doc_id and the document's shingles as 32-bit cells, one for each occurrence."""
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(shingle_batches, SHINGLE_SETS)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:

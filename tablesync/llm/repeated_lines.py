@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -19,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm.near_duplicates import SHINGLE_WORDS, SIMILARITY, shingle_sets, similar_pairs
-from tablesync.llm.words import mix, slices, span_hashes, spread, text_buffer, wide_characters, word_spans
+from tablesync.llm.near_duplicates import SHINGLE_SETS, SHINGLE_WORDS, SIMILARITY, shingle_batches, similar_pairs
+from tablesync.llm.words import SLICE_BYTES, mix, slices, span_hashes, spread, text_buffer, wide_characters, word_spans
 from tablesync.session import materialize
 
 #: Shorter runs are left alone: a few common words recur by chance.
 MIN_WORDS = 8
 #: Signs that end a sentence without a space after them.
 SENTENCE_ENDS = [ord(c) for c in "。｡！？।؟۔"]
+#: The arrays for lines take about thirty times the bytes of their texts, so these come in smaller slices.
+LINE_SLICE = SLICE_BYTES // 4
+
+Batches = Iterator[pa.RecordBatch]
 
 FINGERPRINTS = (
     "doc_id long, words int, fingerprint long, "
@@ -82,7 +86,7 @@ def fingerprints(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", LINE_SLICE):
                 hashes, words, at, upto, first = _lines(part.column("text"))
                 start, end, run, low = _runs(hashes, words, first, least)
                 new = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]])) if len(low) else low
@@ -150,8 +154,9 @@ def copies(docs: DataFrame, runs: DataFrame) -> DataFrame:
     while not waiting.isEmpty():
         ends = waiting.select(F.explode(F.array(*pair)).alias("doc_id")).distinct()
         texts = docs.select(F.col("doc_id").cast("long"), "text").join(ends, "doc_id", "left_semi")
-        left = cut_runs(texts, runs.join(kept, pair, "left_anti").join(ends, "doc_id", "left_semi"))
-        near = similar_pairs(waiting.toDF("a", "b"), materialize(shingle_sets(left), "copy-shingles")).toDF(*pair)
+        others = runs.join(kept, pair, "left_anti").join(ends, "doc_id", "left_semi")
+        left = materialize(cut_runs(texts, others, shingle_batches, SHINGLE_SETS), "copy-shingles")
+        near = similar_pairs(waiting.toDF("a", "b"), left).toDF(*pair)
         lost = materialize(waiting.join(near, pair, "left_anti"), "no-copies")
         kept = materialize(kept.join(lost, pair, "left_anti"), "copies")
         shorter = lost.select("doc_id").distinct()
@@ -177,15 +182,19 @@ def drop_repeated_runs(docs: DataFrame, keep_copies: bool = False, least: int =
     return cut_runs(docs, runs)
 
 
-def cut_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Cut the given runs out of ``text``; add ``removed_runs`` and ``removed_chars``."""
+def cut_runs(docs: DataFrame, runs: DataFrame, then: Callable[[Batches], Batches] | None = None, schema: str = "") -> DataFrame:
+    """Cut the given runs out of ``text``; add ``removed_runs`` and ``removed_chars``.
+
+    ``then`` turns the cut batches into rows of ``schema`` in the same Python worker.  As a step
+    of its own it would keep a second worker, and the texts once more, beside the first.
+    """
     spans = runs.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
     columns = [c for c in docs.columns if c not in ("removed_runs", "removed_chars")]
     joined = docs.select(columns).join(spans, "doc_id", "left")
     place = columns.index("text")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def cut(batches: Batches) -> Batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             texts, runs_cut, chars = batch.column("text").to_pylist(), [], []
             for k, spans in enumerate(batch.column("_spans").to_pylist()):
                 text, count, gone = texts[k], 0, 0
@@ -207,6 +216,8 @@ def cut_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
                 names=[*columns, "removed_runs", "removed_chars"],
             )
 
+    if then is not None:
+        return joined.mapInArrow(lambda batches: then(cut(batches)), schema)
     schema = docs.select(columns).withColumns({"removed_runs": F.lit(0), "removed_chars": F.lit(0)}).schema
     return joined.mapInArrow(cut, schema)
 

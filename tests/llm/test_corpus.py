@@ -185,6 +185,20 @@ def test_only_near_duplicates_keep_what_they_share(spark):
     assert rows[7] == " ".join(texts[6][25:])
 
 
+def test_possible_copies_are_cut_and_compared_by_one_worker(spark, monkeypatch):
+    plans, write = {}, repeated_lines.materialize
+
+    def written(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(repeated_lines, "materialize", written)
+    text = prose(60)
+    kept = repeated_lines.drop_repeated_runs(table(spark, [text, text]), keep_copies=True)
+    assert [r["text"] for r in kept.filter("text IS NOT NULL").collect()] == [text, text]
+    assert plans["copy-shingles"].count("MapInArrow") == 1
+
+
 def test_texts_without_spaces_are_read_by_character(spark):
     assert [np.diff(word_hashes(pa.array([t]))[1])[0] for t in ("今天，天气好。", "«Да»\u00a0— нет", "ไทย ok", "né 3")] == [5, 2, 4, 2]
     rng = random.Random(6)
