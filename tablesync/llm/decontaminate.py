@@ -182,13 +182,14 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     alignments = materialize(alignments.distinct(), "alignments")
 
-    item_words = items.mapInArrow(_word_lists, "item_id long, item array<long>")
+    # These words and the documents' stretches are written out, so that no task needs two Python workers at once.
+    item_words = materialize(items.mapInArrow(_word_lists, "item_id long, item array<long>"), "benchmark-words")
     longest = item_words.groupBy("item_id").agg(F.max(F.size("item")).alias("length"))
     tries = alignments.join(longest, "item_id").groupBy("doc_id")
     tries = tries.agg(F.collect_list(F.struct("item_id", "shift", "length")).alias("tries"))
     aligned = texts.withColumnRenamed("id", "doc_id").join(tries, "doc_id").select("doc_id", "text", "tries")
     stretches = aligned.mapInArrow(_aligned_words, "doc_id long, item_id long, shift int, held array<long>")
-    found = stretches.join(item_words, "item_id").select("doc_id", "item_id", "shift", "held", "item")
+    found = materialize(stretches, "stretches").join(item_words, "item_id").select("doc_id", "item_id", "shift", "held", "item")
     return found.mapInArrow(
         _verify, "doc_id long, item_id long, doc_word int, item_word int, words int, equal_words int"
     ).distinct()

@@ -33,6 +33,7 @@ END_ID = 2
 PIECES = (
     "doc_id long, piece int, start long, length int, ids binary, _task int, _nth long"
 )
+PLAN = "length int, _from long, _to long, _sequence long, _offset int, _copies int"
 
 #: A group of equal sequences: how many, and (length, copies) of the pieces in each.
 Group = tuple[int, tuple[tuple[int, int], ...]]
@@ -172,10 +173,9 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: i
     per_task = materialize(pieces.groupBy("length", "_task").agg(F.count("*").alias("_n")), "piece-lengths")
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     fixed, left = reduce_by_dominance(counts, size)
-    plan = spark.createDataFrame(
-        placements(fixed + best_fit(left, size)),
-        "length int, _from long, _to long, _sequence long, _offset int, _copies int",
-    )
+    # From an Arrow table, as rows would start Python workers on the executors only to be read.
+    plan = np.array(placements(fixed + best_fit(left, size)), dtype=np.int64).reshape(-1, len(PLAN.split(", ")))
+    plan = spark.createDataFrame(pa.table([*plan.T], names=[c.split()[0] for c in PLAN.split(", ")]), PLAN)
     earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     before = per_task.select("length", "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     ranked = pieces.join(before, ["length", "_task"]).withColumn("_rank", F.col("_before") + F.col("_nth"))

@@ -199,6 +199,21 @@ def test_possible_copies_are_cut_and_compared_by_one_worker(spark, monkeypatch):
     assert plans["copy-shingles"].count("MapInArrow") == 1
 
 
+def test_benchmark_passages_are_compared_by_one_worker(spark):
+    item = prose(30)
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontaminate.contaminated_passages(table(spark, [f"{prose(20)} {item}", prose(50)]), benchmark)
+    assert [(r["doc_id"], r["words"]) for r in found.collect()] == [(1, 30)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
+def test_placing_pieces_starts_no_python_worker(spark):
+    packed = packing.pack(table(spark, [prose(60), prose(2000)]), packing.tokenizer_text("byte_bpe_50k.json"))
+    assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 1024
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "InArrow" not in plan
+
+
 def test_texts_without_spaces_are_read_by_character(spark):
     assert [np.diff(word_hashes(pa.array([t]))[1])[0] for t in ("今天，天气好。", "«Да»\u00a0— нет", "ไทย ok", "né 3")] == [5, 2, 4, 2]
     rng = random.Random(6)
