@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.components import components
 from tablesync.llm.words import mix, occurrence_cells, shingle_hashes, slices, word_hashes
-from tablesync.session import materialize
+from tablesync.session import discard, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -189,6 +189,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     buckets = members.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("_most"))
     buckets = buckets.filter("least < _most").select("band", "least")
     shared = materialize(members.join(buckets, "band"), "buckets")
+    discard(members)
     pairs = shared.filter("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
     nodes = shared.select(F.col("node").alias("doc_id")).distinct()
     sets = materialize(shingle_sets(docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi")), "shingles")
@@ -199,6 +200,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     more = materialize(_links_across(placed, sets), "cross-links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
+    discard(shared, sets, links, more)
 
     classes = texts.select("text_key", "node").join(roots, "node", "left")
     classes = classes.select("text_key", F.coalesce("root", "node").alias("class_id"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.near_duplicates import SHINGLE_SETS, SHINGLE_WORDS, SIMILARITY, shingle_batches, similar_pairs
 from tablesync.llm.words import SLICE_BYTES, mix, slices, span_hashes, spread, text_buffer, wide_characters, word_spans
-from tablesync.session import materialize
+from tablesync.session import discard, materialize
 
 #: Shorter runs are left alone: a few common words recur by chance.
 MIN_WORDS = 8
@@ -129,15 +129,19 @@ def repeated_runs(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     often = materialize(often.filter("_n > 1 OR _r > 1").select("fingerprint"), "frequent")
     again = marks.join(often, "fingerprint")
     runs = materialize(again.select("doc_id", F.col("words").alias("size"), F.inline("runs")), "runs")
+    discard(marks, often)
     place = F.struct("doc_id", "start", "end", "size")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
     first = materialize(first, "first-runs")
     later = (F.col("doc_id") > F.col("first.doc_id")) | (
         (F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") >= F.col("first.end"))
     )
-    return runs.join(first, "run").filter(later).select(
+    repeats = runs.join(first, "run").filter(later).select(
         "doc_id", "start", "end", "words", "size", F.col("first.doc_id").alias("source_doc"), F.col("first.size").alias("source_size")
     )
+    repeats = materialize(repeats, "repeats")
+    discard(runs, first)
+    return repeats
 
 
 def copies(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -158,6 +162,7 @@ def copies(docs: DataFrame, runs: DataFrame) -> DataFrame:
         left = materialize(cut_runs(texts, others, shingle_batches, SHINGLE_SETS), "copy-shingles")
         near = similar_pairs(waiting.toDF("a", "b"), left).toDF(*pair)
         lost = materialize(waiting.join(near, pair, "left_anti"), "no-copies")
+        discard(left)
         kept = materialize(kept.join(lost, pair, "left_anti"), "copies")
         shorter = lost.select("doc_id").distinct()
         waiting = kept.join(shorter, "doc_id", "left_semi").unionByName(
@@ -177,7 +182,6 @@ def drop_repeated_runs(docs: DataFrame, keep_copies: bool = False, least: int =
     """
     runs = repeated_runs(docs, least)
     if keep_copies:
-        runs = materialize(runs, "repeats")
         runs = runs.join(copies(docs, runs), ["doc_id", "source_doc"], "left_anti")
     return cut_runs(docs, runs)
 

@@ -27,7 +27,7 @@ from tablesync.llm import (
 )
 from tablesync.llm.token_ids import Encoder, as_binary
 from tablesync.llm.words import word_hashes
-from tablesync.session import new_table_path
+from tablesync.session import new_table_path, storage_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 RNG = random.Random(4)
@@ -199,6 +199,18 @@ def test_possible_copies_are_cut_and_compared_by_one_worker(spark, monkeypatch):
     assert plans["copy-shingles"].count("MapInArrow") == 1
 
 
+def test_tables_of_lines_and_shingles_are_removed_after_their_last_use(spark):
+    before = set(os.listdir(storage_dir(spark)))
+    text = prose(60)
+    docs = table(spark, [text, text, f"{text} {prose(2)}", prose(40)])
+    cut = repeated_lines.drop_repeated_runs(docs, keep_copies=True)
+    kept = near_duplicates.drop_near_duplicates(docs)
+    left = {name[:-33] for name in set(os.listdir(storage_dir(spark))) - before}
+    assert {"repeats", "sketches"} <= left
+    assert not left & {"fingerprints", "frequent", "runs", "first-runs", "copy-shingles", "bands", "buckets", "shingles"}
+    assert cut.count() == 5 and kept.filter("doc_id > 0").count() == 2
+
+
 def test_benchmark_passages_are_compared_by_one_worker(spark):
     item = prose(30)
     benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
